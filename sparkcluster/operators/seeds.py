@@ -50,3 +50,10 @@ def validate_seed_sets(seed_sets: DataFrame, dim: int = 8) -> DataFrame:
         & ~F.col("has_duplicate")
     )
     return out.select("set_name", "k", "dims", "has_null", "has_duplicate", "ids_ok", valid.alias("valid"))
+
+
+def validate_named_seed_sets(spark, base: str, dim: int = 8) -> DataFrame:
+    """Verdict on every set of the seed_sets table under ``base``."""
+    from sparkcluster.sources.tables import read_table
+
+    return validate_seed_sets(read_table(spark, base, "seed_sets", "set_name", "cluster_id", "centroid"), dim)

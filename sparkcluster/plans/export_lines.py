@@ -15,6 +15,8 @@ from pyspark.sql import Window
 from sparkcluster.operators import assign as A
 from sparkcluster.operators import stats as S
 from sparkcluster.operators.centroids import seed_set
+from sparkcluster.session import fresh_dir
+from sparkcluster.sources import lines as lines_mod
 from sparkcluster.sources.lines import STAT_DIM, parse_stat_lines
 from sparkcluster.sources.tables import STAT_FIELDS, read_table
 
@@ -145,13 +147,16 @@ def approx_distinct_vectors(spark: SparkSession, base: str, rsd: float = 0.01) -
 
 
 def duplicate_vector_counts(spark: SparkSession, base: str, top: int = 20) -> DataFrame:
-    """The most repeated vectors with their count and share of all points."""
-    per_vector = points(spark, base).groupBy("features").agg(F.count(F.lit(1)).alias("points"))
-    total = per_vector.agg(F.sum("points").alias("total"))
+    """The most repeated vectors with their count and share of all points.
+
+    The point count is one scalar job; the ranking is a grouped aggregate
+    followed by a top-k, so only ``top`` rows per task move at the end.
+    """
+    pts = points(spark, base)
+    total = pts.count()
+    per_vector = pts.groupBy("features").agg(F.count(F.lit(1)).alias("points"))
     top_rows = per_vector.where(F.col("points") >= 2).orderBy(F.col("points").desc(), F.col("features").asc()).limit(top)
-    return top_rows.crossJoin(F.broadcast(total)).select(
-        "features", "points", (F.col("points") / F.col("total")).alias("share")
-    )
+    return top_rows.select("features", "points", (F.col("points") / F.lit(float(max(total, 1)))).alias("share"))
 
 
 def feature_ranges(spark: SparkSession, base: str) -> DataFrame:
@@ -187,3 +192,20 @@ def feature_ranges(spark: SparkSession, base: str) -> DataFrame:
         ]
     )
     return wide.select(F.inline(rows))
+
+
+def scan_stat_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Every export line as it is, headers and junk included."""
+    return lines_mod.scan_stat_lines(spark, base)
+
+
+def stat_lines_without_headers(spark: SparkSession, base: str) -> DataFrame:
+    """Every export line that is not a header, unchanged."""
+    return lines_mod.drop_header_lines(lines_mod.scan_stat_lines(spark, base))
+
+
+def ingest_stat_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Ingest the export lines into a fresh folder; return the point table."""
+    out = fresh_dir(spark, "ingest_stat_lines")
+    points_path, _ = lines_mod.ingest_lines(spark, lines_mod.scan_stat_lines(spark, base), out)
+    return spark.read.parquet(points_path)

@@ -217,3 +217,34 @@ def stat_file_summary(spark: SparkSession, base: str) -> DataFrame:
         F.count("features").alias("distinct_vectors"),
         F.min("arrived_at").alias("arrived_at"),
     )
+
+
+def ingest_lines(spark: SparkSession, lines: DataFrame, out_dir: str, prefix: str = HEADER_PREFIX, dim: int = STAT_DIM) -> tuple[str, str]:
+    """Write the point table and the quarantine of one batch of raw lines.
+
+    ``out_dir`` must not exist yet: an existing output is never overwritten.
+    The lines are classified once and kept (memory and disk) for the two
+    writes: valid lines to ``points`` (line_id, file_name, line_no,
+    features), invalid ones to ``quarantine`` with their text and reason.
+    Header lines are dropped; valid, header and quarantined lines add up to
+    the input.
+    """
+    from pyspark import StorageLevel
+
+    from sparkcluster.session import path_exists
+
+    if path_exists(spark, out_dir):
+        raise FileExistsError(f"output {out_dir} already exists")
+    judged = classify_lines(lines, prefix, dim).where(~F.col("header")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        points_path = f"{out_dir.rstrip('/')}/points"
+        bad_path = f"{out_dir.rstrip('/')}/quarantine"
+        judged.where(F.col("reason").isNull()).select("line_id", "file_name", "line_no", "features").write.mode(
+            "errorifexists"
+        ).parquet(points_path)
+        judged.where(F.col("reason").isNotNull()).select(*LINE_COLUMNS, "reason").write.mode(
+            "errorifexists"
+        ).parquet(bad_path)
+    finally:
+        judged.unpersist()
+    return points_path, bad_path
