@@ -54,7 +54,7 @@ def seed_vectors(points: DataFrame, k: int, seed: int, features: str = "features
     (seed, vector) and the k smallest keys are drawn, so every distinct
     vector has the same chance. Fewer than k distinct vectors is an error.
     """
-    distinct = points.groupBy(features).agg().withColumn("_key", _vector_key(features, seed))
+    distinct = points.select(features).distinct().withColumn("_key", _vector_key(features, seed))
     rows = distinct.orderBy("_key", features).limit(k).collect()
     if len(rows) < k:
         raise ValueError(f"only {len(rows)} distinct vectors, fewer than k = {k}")

@@ -36,9 +36,8 @@ def committed_versions(spark: SparkSession, root: str) -> list[tuple[int, str, s
         m = _VERSION.match(name)
         if not m or not status.isDirectory():
             continue
-        path = status.getPath().toString()
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
-            out.append((int(m.group(1)), m.group(2), path))
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append((int(m.group(1)), m.group(2), os.path.join(root, name)))
     return sorted(out)
 
 
