@@ -24,7 +24,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -167,6 +166,49 @@ class PointSet:
             out[r["cluster_id"]] = (int(r["n"]), float(r["sse"]), [float(r[c]) for c in self.cols])
         return out
 
+    def label_many(self, models: Sequence[Sequence[Sequence[float]]], keep: Sequence[str] = ()) -> DataFrame:
+        """``keep`` columns plus ``label_<m>`` and ``dist_<m>`` for every centroid set m.
+
+        All distances are one projection and all labels the next, so any
+        number of labellings costs one pass over the cached points.
+        """
+        dist_exprs = []
+        outs = []
+        for m, centres in enumerate(models):
+            names = [f"_m{m}_d{j}" for j in range(len(centres))]
+            dist_exprs += [f"{sq_dist_sql(self.cols, c)} AS {n}" for c, n in zip(centres, names)]
+            label, best = nearest_sql(names)
+            outs += [f"{label} AS label_{m}", f"{best} AS dist_{m}"]
+        return self.df.selectExpr(*keep, *dist_exprs).selectExpr(*keep, *outs)
+
+    def multi_cluster_stats(
+        self, models: Sequence[Sequence[Sequence[float]]]
+    ) -> list[list[tuple[int, float, list[float]]]]:
+        """``cluster_stats`` for several centroid sets in one job.
+
+        One projection computes every model's distances, the next every
+        model's label; ``inline`` then gives each point one (model, label,
+        distance) row per model, and the partial aggregate on (model,
+        cluster_id) folds those rows before the shuffle. The points are read
+        once per iteration however many models are fitted.
+        """
+        dist_exprs = []
+        labels = []
+        for m, centres in enumerate(models):
+            names = [f"_m{m}_d{j}" for j in range(len(centres))]
+            dist_exprs += [f"{sq_dist_sql(self.cols, c)} AS {n}" for c, n in zip(centres, names)]
+            label, best = nearest_sql(names)
+            labels.append(f"named_struct('model', {m}, 'cluster_id', {label}, 'sq_dist', {best})")
+        dists = self.df.selectExpr(*self.cols, *dist_exprs)
+        rows = dists.selectExpr(*self.cols, f"inline(array({', '.join(labels)}))")
+        agg = rows.groupBy("model", "cluster_id").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("sq_dist").alias("sse"), *[F.sum(c).alias(c) for c in self.cols]
+        )
+        out = [[(0, 0.0, [0.0] * self.d) for _ in centres] for centres in models]
+        for r in agg.collect():
+            out[r["model"]][r["cluster_id"]] = (int(r["n"]), float(r["sse"]), [float(r[c]) for c in self.cols])
+        return out
+
     def fit(
         self,
         init: Sequence[Sequence[float]],
@@ -177,36 +219,85 @@ class PointSet:
         on_iteration: IterationHook | None = None,
     ) -> FitResult:
         """Run Lloyd iterations from ``init``; see the module notes for the rules."""
-        centres = check_centroids(init, self.d)
-        if self.n == 0:
-            raise ValueError("there are no points to cluster")
-        if max_iter <= start_iteration:
-            raise ValueError("max_iter must exceed the starting iteration")
-        history: list[tuple[int, float, float | None]] = []
-        t = start_iteration
-        prev_cost = start_cost
+        state = _FitState(self, init, epsilon, max_iter, start_iteration, start_cost, on_iteration)
         while True:
-            t += 1
-            stats = self.cluster_stats(centres)
-            cost = math.fsum(s[1] for s in stats) / self.n
-            delta = None if prev_cost is None else abs(cost - prev_cost)
-            updated = [
-                [x / n for x in vsum] if n > 0 else list(old)
-                for (n, _, vsum), old in zip(stats, centres)
-            ]
-            history.append((t, cost, delta))
-            if on_iteration is not None:
-                on_iteration(t, updated, cost)
-            if (delta is not None and delta <= epsilon) or t >= max_iter:
-                return FitResult(self, centres, updated, history, stats)
-            prev_cost = cost
-            centres = updated
+            result = state.advance(self.cluster_stats(state.centres))
+            if result is not None:
+                return result
+
+    def fit_together(
+        self,
+        inits: dict[str, Sequence[Sequence[float]]],
+        epsilon: float = 10.0,
+        max_iter: int = 100,
+    ) -> dict[str, FitResult]:
+        """Fit several starting sets at once: one job per iteration for all of them.
+
+        Each model keeps its own stopping rule and drops out when it stops;
+        the results equal separate fits.
+        """
+        states = {name: _FitState(self, init, epsilon, max_iter) for name, init in inits.items()}
+        results: dict[str, FitResult] = {}
+        while states:
+            names = list(states)
+            if sum(len(states[n].centres) for n in names) * self.d > UNROLL_LIMIT * 4:
+                all_stats = [self.cluster_stats(states[n].centres) for n in names]
+            else:
+                all_stats = self.multi_cluster_stats([states[n].centres for n in names])
+            for name, stats in zip(names, all_stats):
+                result = states[name].advance(stats)
+                if result is not None:
+                    results[name] = result
+                    del states[name]
+        return {name: results[name] for name in inits}
 
     def close(self) -> None:
         """Release the cached points."""
         self.df.unpersist()
 
 
+class _FitState:
+    """The driver-side state of one fit between iterations."""
+
+    def __init__(
+        self,
+        points: PointSet,
+        init: Sequence[Sequence[float]],
+        epsilon: float,
+        max_iter: int,
+        start_iteration: int = 0,
+        start_cost: float | None = None,
+        on_iteration: IterationHook | None = None,
+    ) -> None:
+        self.points = points
+        self.centres = check_centroids(init, points.d)
+        if points.n == 0:
+            raise ValueError("there are no points to cluster")
+        if max_iter <= start_iteration:
+            raise ValueError("max_iter must exceed the starting iteration")
+        self.epsilon = epsilon
+        self.max_iter = max_iter
+        self.t = start_iteration
+        self.prev_cost = start_cost
+        self.on_iteration = on_iteration
+        self.history: list[tuple[int, float, float | None]] = []
+
+    def advance(self, stats: list[tuple[int, float, list[float]]]) -> FitResult | None:
+        """Record one iteration's statistics; the result once the fit stops."""
+        self.t += 1
+        cost = math.fsum(s[1] for s in stats) / self.points.n
+        delta = None if self.prev_cost is None else abs(cost - self.prev_cost)
+        updated = [[x / n for x in vsum] if n > 0 else list(old) for (n, _, vsum), old in zip(stats, self.centres)]
+        self.history.append((self.t, cost, delta))
+        if self.on_iteration is not None:
+            self.on_iteration(self.t, updated, cost)
+        if (delta is not None and delta <= self.epsilon) or self.t >= self.max_iter:
+            return FitResult(self.points, self.centres, updated, self.history, stats)
+        self.prev_cost = cost
+        self.centres = updated
+        return None
+
+
 @dataclass
 class FitResult:
     """Outcome of a fit: final centroids, last labels and cost history."""
@@ -279,9 +370,6 @@ def fit_many(
     inits: dict[str, Sequence[Sequence[float]]],
     epsilon: float = 10.0,
     max_iter: int = 100,
-    workers: int = 4,
 ) -> dict[str, FitResult]:
-    """Several fits over one cached point set, their jobs run side by side."""
-    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(inits)))) as pool:
-        futures = {name: pool.submit(pointset.fit, init, epsilon, max_iter) for name, init in inits.items()}
-        return {name: fut.result() for name, fut in futures.items()}
+    """Several fits over one cached point set, one scan per iteration for all."""
+    return pointset.fit_together(inits, epsilon, max_iter)

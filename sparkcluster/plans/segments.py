@@ -113,14 +113,17 @@ def sort_assignments(spark: SparkSession, base: str) -> DataFrame:
 
 
 def relabel_with_final_centroids(spark: SparkSession, base: str) -> DataFrame:
-    """Labels against the final centroids, and whether they differ from the fit's."""
+    """Labels against the final centroids, and whether they differ from the fit's.
+
+    Both labellings come from one pass over the cached points, with no join.
+    """
     result = base_fit(spark, base)
-    fresh = result.relabel().select("point_id", "cluster_id", "sq_dist")
-    old = result.assignments().select("point_id", F.col("cluster_id").alias("fit_label"))
-    # Both sides come from the same cached points; the join on the unique id
-    # is a plain shuffle join with no hot key.
-    return fresh.join(old, "point_id").select(
-        "point_id", "cluster_id", "sq_dist", (F.col("cluster_id") != F.col("fit_label")).alias("changed")
+    both = result.points.label_many([result.previous, result.centroids], keep=["point_id"])
+    return both.select(
+        "point_id",
+        F.col("label_1").alias("cluster_id"),
+        F.col("dist_1").alias("sq_dist"),
+        (F.col("label_1") != F.col("label_0")).alias("changed"),
     )
 
 
@@ -140,8 +143,9 @@ def cluster_agreement_between_seed_sets(spark: SparkSession, base: str) -> DataF
     pts = stat_points(spark, base)
     fits = fit_many(pts, {"a": seeds(spark, base, "k3_base"), "b": seeds(spark, base, "k3_alt")}, EPSILON, MAX_ITER)
     a, b = fits["a"], fits["b"]
-    first = pts.scored(a.previous).withColumnRenamed("cluster_id", "label_a").drop("sq_dist")
-    both = pts.scored(b.previous, keep=["label_a"], source=first).withColumnRenamed("cluster_id", "label_b")
+    both = pts.label_many([a.previous, b.previous]).select(
+        F.col("label_0").alias("label_a"), F.col("label_1").alias("label_b")
+    )
     return both.groupBy("label_a", "label_b").agg(F.count(F.lit(1)).alias("points"))
 
 

@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkcluster.operators.assign import assign_nearest
 from sparkcluster.operators.fit import FitResult, PointSet
 from sparkcluster.plans.export_lines import seeds
 from sparkcluster.session import fresh_dir, work_root
@@ -254,6 +255,5 @@ def assign_users_to_published_segments(spark: SparkSession, base: str) -> DataFr
         raise ValueError("no valid published centroid file")
     file_name = latest[0]["file_name"]
     centres = [list(r["centroid"]) for r in sorted(latest, key=lambda r: r["cluster_id"])]
-    pts = PointSet(user_points(spark, base), STAT_DIM, id_col="user_id")
-    scored = pts.scored(centres, keep=["user_id"])
+    scored = assign_nearest(user_points(spark, base), centres)
     return scored.select("user_id", "cluster_id", "sq_dist", F.lit(file_name).alias("file_name"))

@@ -187,3 +187,20 @@ def test_wide_vectors_use_the_array_form(spark):
     for row in rows:
         dists = [sum((a - b) ** 2 for a, b in zip(row["features"], c)) for c in r.previous]
         assert row["cluster_id"] == dists.index(min(dists))
+
+
+def test_joint_fits_equal_separate_fits(spark):
+    vecs = [((i * 37) % 101, (i * 53) % 89) for i in range(300)]
+    pts = PointSet(points(spark, vecs, 3), 2, "point_id")
+    inits = {
+        "two": [[0.0, 0.0], [100.0, 80.0]],
+        "three": [[0.0, 0.0], [50.0, 50.0], [100.0, 0.0]],
+        "four": [[0.0, 0.0], [0.0, 80.0], [100.0, 0.0], [100.0, 80.0]],
+    }
+    joint = pts.fit_together(inits, epsilon=0.5, max_iter=40)
+    for name, init in inits.items():
+        alone = pts.fit(init, epsilon=0.5, max_iter=40)
+        assert joint[name].iterations == alone.iterations
+        assert joint[name].sizes == alone.sizes
+        for x, y in zip(joint[name].centroids, alone.centroids):
+            assert x == pytest.approx(y, rel=1e-12)
