@@ -31,7 +31,8 @@ def test_fit_matches_reference_figures(spark, data_root, sf, build, d, id_col, i
         init = sampling.smallest_distinct_vectors(pts.with_features(), 3)
     result = pts.fit(init, 10.0, 100)
     assert result.iterations == iters
-    assert result.first_cost == pytest.approx(first, rel=1e-8)
-    assert result.final_cost == pytest.approx(last, rel=1e-8)
+    # The figures are quoted to about nine significant digits or four decimals.
+    assert result.first_cost == pytest.approx(first, rel=1e-8, abs=5e-5)
+    assert result.final_cost == pytest.approx(last, rel=1e-8, abs=5e-5)
     assert result.sizes == sizes
     pts.close()
