@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Characters trimmed around every field: spaces and tabs only.
-FIELD_PAD = r"^[ \t]+|[ \t]+$"
+FIELD_PAD = " \t"
 
 
 def trim_field(c: Column) -> Column:
-    """Remove surrounding spaces and tabs, and nothing else."""
-    return F.regexp_replace(c, FIELD_PAD, "")
+    """Remove surrounding spaces and tabs, and nothing else (a character trim, no regex)."""
+    return F.trim(c, F.lit(FIELD_PAD))
 
 
 def is_plain_decimal(c: Column) -> Column:

@@ -324,6 +324,11 @@ class FitResult:
     def sizes(self) -> list[int]:
         return [s[0] for s in self.last_stats]
 
+    def release(self) -> FitResult:
+        """Drop the cached points once only driver-side results are needed."""
+        self.points.close()
+        return self
+
     def assignments(self) -> DataFrame:
         """Last iteration's labels: (id, cluster_id, sq_dist, features)."""
         return self.points.assign(self.previous)

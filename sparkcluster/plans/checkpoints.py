@@ -86,7 +86,7 @@ def resume_fit_from_checkpoint(
     init = centroids_from_rows([(r["cluster_id"], r["centroid"]) for r in saved], STAT_DIM)
     sink = CheckpointWriter(spark, os.path.join(fresh_dir(spark, "resume_fit"), "fit_checkpoints"), run_id)
     pts = PointSet(points(spark, base), STAT_DIM, id_col="point_id")
-    result = pts.fit(init, 10.0, max_iter, start_iteration=last, start_cost=cost, on_iteration=sink)
+    result = pts.fit(init, 10.0, max_iter, start_iteration=last, start_cost=cost, on_iteration=sink).release()
     return result.centroids_df().select(
         "cluster_id",
         "centroid",

@@ -70,6 +70,7 @@ def run_segment_job(
     assignments = sinks.write_assignments(result.assignments().drop("sq_dist"), run_dir)
     centroids = sinks.write_centroids(result.centroids_df(), run_dir)
     history = sinks.write_cost_history(result.history_df(), run_dir)
+    result.release()
     return result, RunOutputs(run_dir, assignments, centroids, history, quarantine_path)
 
 
@@ -88,7 +89,7 @@ def kmeans_fit(spark: SparkSession, base: str, seed_name: str = "k5_base") -> Da
     verdict = validate_seed_sets(table, STAT_DIM).where(F.col("set_name") == seed_name).collect()
     if not verdict or not verdict[0]["valid"]:
         raise ValueError(f"seed set {seed_name!r} is missing or not valid")
-    result = base_fit(spark, base, seed_name)
+    result = base_fit(spark, base, seed_name).release()
     return result.centroids_df().select(
         "cluster_id",
         "centroid",
@@ -99,7 +100,7 @@ def kmeans_fit(spark: SparkSession, base: str, seed_name: str = "k5_base") -> Da
 
 def cost_history(spark: SparkSession, base: str) -> DataFrame:
     """Cost of every iteration of the three-segment fit, with its change."""
-    return base_fit(spark, base).history_df()
+    return base_fit(spark, base).release().history_df()
 
 
 def sort_assignments(spark: SparkSession, base: str) -> DataFrame:
@@ -129,7 +130,7 @@ def relabel_with_final_centroids(spark: SparkSession, base: str) -> DataFrame:
 
 def centroid_separation(spark: SparkSession, base: str) -> DataFrame:
     """Squared distance between every pair of final centroids."""
-    cents = base_fit(spark, base).centroids
+    cents = base_fit(spark, base).release().centroids
     rows = []
     for a in range(len(cents)):
         for b in range(a + 1, len(cents)):
@@ -156,6 +157,7 @@ def best_of_seed_sets(spark: SparkSession, base: str) -> DataFrame:
     names = [r["set_name"] for r in verdict.where("valid").where(F.col("set_name") != "act_k4").collect()]
     pts = stat_points(spark, base)
     fits = fit_many(pts, {n: seeds(spark, base, n) for n in names}, EPSILON, MAX_ITER)
+    pts.close()
     rows = [(n, len(f.centroids), f.iterations, f.final_cost) for n, f in fits.items()]
     best = min(rows, key=lambda r: (r[3], r[0]))[0] if rows else None
     schema = "set_name STRING, k INT, iterations INT, final_cost DOUBLE, best BOOLEAN"
@@ -172,6 +174,7 @@ def choose_k_costs(spark: SparkSession, base: str, ks: range = range(2, 9)) -> D
             raise ValueError(f"fewer than {k} distinct vectors")
         inits[str(k)] = first[:k]
     fits = fit_many(pts, inits, EPSILON, MAX_ITER)
+    pts.close()
     rows = [(int(k), f.iterations, f.final_cost, min(f.sizes)) for k, f in fits.items()]
     schema = "k INT, iterations INT, final_cost DOUBLE, smallest_cluster BIGINT"
     return spark.createDataFrame(sorted(rows), schema)
@@ -181,7 +184,7 @@ def kmeans_fit_random_init(spark: SparkSession, base: str, k: int = 3, seed: int
     """Fit from k distinct input vectors drawn at random, reproducibly for a seed."""
     pts = stat_points(spark, base)
     init = sampling.seed_vectors(pts.with_features(), k, seed)
-    result = pts.fit(init, EPSILON, MAX_ITER)
+    result = pts.fit(init, EPSILON, MAX_ITER).release()
     return result.summary_df().select(
         "cluster_id", "size", "centroid", F.lit(result.final_cost).cast("double").alias("final_cost")
     )
@@ -209,21 +212,25 @@ def _run_folder(spark: SparkSession, job: str) -> str:
 
 def write_assignments(spark: SparkSession, base: str) -> DataFrame:
     """Write the last labels into a run folder and read them back."""
-    labelled = base_fit(spark, base).assignments().select("point_id", "cluster_id", "features")
+    result = base_fit(spark, base)
+    labelled = result.assignments().select("point_id", "cluster_id", "features")
     path = sinks.write_assignments(labelled, _run_folder(spark, "write_assignments"))
+    result.release()
     return spark.read.parquet(path)
 
 
 def write_assignments_text(spark: SparkSession, base: str) -> DataFrame:
     """Write the last labels as tuple text lines and parse them back."""
-    labelled = base_fit(spark, base).assignments().select("point_id", "cluster_id", "features")
+    result = base_fit(spark, base)
+    labelled = result.assignments().select("point_id", "cluster_id", "features")
     path = sinks.write_assignments_text(labelled, _run_folder(spark, "write_assignments_text"), ["point_id"])
+    result.release()
     return sinks.read_assignment_lines(spark, path)
 
 
 def write_centroids(spark: SparkSession, base: str) -> DataFrame:
     """Write the final centroids as one sorted file and read them back."""
-    path = sinks.write_centroids(base_fit(spark, base).centroids_df(), _run_folder(spark, "write_centroids"))
+    path = sinks.write_centroids(base_fit(spark, base).release().centroids_df(), _run_folder(spark, "write_centroids"))
     return spark.read.parquet(path)
 
 
@@ -231,12 +238,12 @@ def write_centroids_csv(spark: SparkSession, base: str) -> DataFrame:
     """Write the final centroids as headerless CSV and parse them back."""
     from sparkcluster.sources.centroid_files import parse_centroid_lines
 
-    path = sinks.write_centroids_csv(base_fit(spark, base).centroids_df(), _run_folder(spark, "write_centroids_csv"))
+    path = sinks.write_centroids_csv(base_fit(spark, base).release().centroids_df(), _run_folder(spark, "write_centroids_csv"))
     lines = spark.read.text(path).withColumn("file_name", F.lit(path))
     return parse_centroid_lines(lines, STAT_DIM).select("cluster_id", "centroid")
 
 
 def write_cost_history(spark: SparkSession, base: str) -> DataFrame:
     """Write the cost history as one ordered file and read it back."""
-    path = sinks.write_cost_history(base_fit(spark, base).history_df(), _run_folder(spark, "write_cost_history"))
+    path = sinks.write_cost_history(base_fit(spark, base).release().history_df(), _run_folder(spark, "write_cost_history"))
     return spark.read.schema(sinks.HISTORY_READ_SCHEMA).parquet(path)

@@ -124,7 +124,7 @@ def user_activity_features(spark: SparkSession, base: str) -> DataFrame:
 def segment_activity_from_actions(spark: SparkSession, base: str) -> DataFrame:
     """Four activity segments of users from the act_k4 seeds."""
     pts = PointSet(user_activity_features(spark, base), len(ACTION_TYPES), id_col="user_id", durable=True)
-    result = pts.fit(seeds(spark, base, "act_k4"), 10.0, 100)
+    result = pts.fit(seeds(spark, base, "act_k4"), 10.0, 100).release()
     return result.summary_df().select("cluster_id", "size", "sse", "centroid")
 
 

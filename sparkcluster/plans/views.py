@@ -90,7 +90,7 @@ def _fit_by_first_vectors(points: DataFrame, d: int, id_col: str, durable: bool)
     init = sampling.first_distinct_vectors(pts.with_features(), 3, id_col)
     if len(init) < 3:
         raise ValueError("fewer than 3 distinct vectors")
-    return pts.fit(init, EPSILON, MAX_ITER).summary_df()
+    return pts.fit(init, EPSILON, MAX_ITER).release().summary_df()
 
 
 def segment_event_users(spark: SparkSession, base: str) -> DataFrame:
@@ -114,4 +114,4 @@ def segment_line_measures(spark: SparkSession, base: str) -> DataFrame:
     init = sampling.smallest_distinct_vectors(pts.with_features(), 3)
     if len(init) < 3:
         raise ValueError("fewer than 3 distinct vectors")
-    return pts.fit(init, EPSILON, MAX_ITER).summary_df()
+    return pts.fit(init, EPSILON, MAX_ITER).release().summary_df()

@@ -7,6 +7,7 @@ from sparkcluster.plans.users import activity_features
 
 
 def actions(spark):
+    # Invented events for the test, with a copy, odd spacing and case, and nulls.
     t = datetime.datetime
     rows = [
         (1, 10, "up_vote", t(2026, 1, 1, 5)),

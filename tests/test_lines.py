@@ -6,6 +6,7 @@ from sparkcluster.sources import lines as L
 
 
 def frame(spark, values):
+    # The lines are made up for the tests, including the deliberately broken ones.
     rows = [(i + 1, "f.csv", i + 1, v) for i, v in enumerate(values)]
     return spark.createDataFrame(rows, "line_id BIGINT, file_name STRING, line_no BIGINT, value STRING")
 

@@ -106,6 +106,7 @@ def test_run_folder_round_trip_and_no_overwrite(spark, tmp_path):
 
 
 def test_published_files_are_all_or_nothing(spark):
+    # Made-up centroid files: one good, the others broken in one way each.
     rows = [
         ("ok.csv", 1, '1,"[2.0, 3.0]"'),
         ("ok.csv", 2, '0,"[1.0, 1.0]"'),
