@@ -72,36 +72,6 @@ def element_cols(features: str, d: int) -> list[Column]:
     return [F.col(features).getItem(i) for i in range(d)]
 
 
-def nearest_exprs(
-    cols: Sequence[str | Column],
-    centres: Sequence[Sequence[float]],
-    features: str | None = None,
-) -> tuple[list[Column], Column, Column]:
-    """Distances to every centre, the nearest index and its distance.
-
-    The label is the lowest index among the centres at the minimum squared
-    distance, so a tie goes to the lower cluster id, never to the nearer
-    coordinates. There is no distance ceiling. Returns ``(dists, label,
-    best)``; ``dists`` is one column per centre.
-    """
-    k = len(centres)
-    d = len(cols)
-    if features is not None and k * d > UNROLL_LIMIT:
-        ds = F.transform(centre_literal(centres), lambda c: sq_dist_arrays(F.col(features), c))
-        dists = [ds.getItem(j) for j in range(k)]
-        best = F.array_min(ds)
-        label = (F.array_position(ds, best) - 1).cast("int")
-        return dists, label, best
-    dists = [sq_dist_unrolled(cols, c) for c in centres]
-    if k == 1:
-        return dists, F.lit(0).cast("int"), dists[0]
-    best = F.least(*dists)
-    label = F.when(dists[0] == best, F.lit(0))
-    for j in range(1, k):
-        label = label.when(dists[j] == best, F.lit(j))
-    return dists, label.cast("int"), best
-
-
 def all_finite(arr: Column) -> Column:
     """True when no element is null, NaN or infinite."""
     return F.forall(
@@ -128,13 +98,18 @@ def sq_dist_sql(cols: Sequence[str], centre: Sequence[float]) -> str:
 def nearest_sql(dist_cols: Sequence[str]) -> tuple[str, str]:
     """SQL text of (label, best) over already computed distance columns.
 
-    The label is the lowest index at the minimum, as in ``nearest_exprs``.
+    The label is the lowest index among the columns at the minimum distance,
+    so a tie goes to the lower cluster id, never to the nearer coordinates;
+    there is no distance ceiling. The last index is the ``ELSE`` branch, which
+    keeps the label non-nullable: the optimizer then has no ``IS NOT NULL``
+    filter to infer and push below the projection that computes it.
     """
-    if len(dist_cols) == 1:
+    k = len(dist_cols)
+    if k == 1:
         return "0", f"`{dist_cols[0]}`"
     best = "least(" + ", ".join(f"`{d}`" for d in dist_cols) + ")"
-    whens = " ".join(f"WHEN `{d}` = {best} THEN {j}" for j, d in enumerate(dist_cols))
-    return f"CAST(CASE {whens} END AS INT)", best
+    whens = " ".join(f"WHEN `{d}` = {best} THEN {j}" for j, d in enumerate(dist_cols[:-1]))
+    return f"CAST(CASE {whens} ELSE {k - 1} END AS INT)", best
 
 
 def array_dists_sql(features: str, centres: Sequence[Sequence[float]]) -> str:

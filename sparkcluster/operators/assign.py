@@ -1,9 +1,14 @@
 """Nearest-centroid assignment.
 
-Every operator here is one projection over the points: the centroids are plan
+Every operator here is a projection over the points: the centroids are plan
 literals, so there is no join, no shuffle of the points and no Python. The
 label is the lowest cluster id among the centres at the minimum squared
 Euclidean distance, with no distance ceiling.
+
+Distances and the arg-min over them are two stacked projections. The
+optimizer keeps them apart because the label reads every distance more than
+once, so each distance is computed once per point rather than once for
+every comparison that uses it.
 """
 
 from __future__ import annotations
@@ -13,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkcluster.functions.vectors import element_cols, nearest_exprs, sq_dist_unrolled
+from sparkcluster.functions.vectors import UNROLL_LIMIT, array_dists_sql, element_cols, nearest_sql, sq_dist_unrolled
 
 # The fixed search ceiling of the original job: a point whose squared distance
 # to every centroid is at least this value was labelled k + 1 there.
@@ -39,10 +44,21 @@ def centroid_distances(points: DataFrame, centres: Sequence[Sequence[float]], fe
 
 
 def assign_nearest(points: DataFrame, centres: Sequence[Sequence[float]], features: str = "features") -> DataFrame:
-    """The points with ``cluster_id`` (nearest centre) and ``sq_dist`` added."""
-    d = _dims(centres)
-    _, label, best = nearest_exprs(element_cols(features, d), centres, features)
-    return points.select("*", label.alias("cluster_id"), best.alias("sq_dist"))
+    """The points with ``cluster_id`` (nearest centre) and ``sq_dist`` added.
+
+    Above ``UNROLL_LIMIT`` terms the distances are one array built by
+    higher-order functions instead of k unrolled sums.
+    """
+    k, d = len(centres), _dims(centres)
+    keep = [f"`{c}`" for c in points.columns]
+    names = [f"_d{j}" for j in range(k)]
+    if k * d > UNROLL_LIMIT:
+        dists = points.selectExpr(*keep, f"{array_dists_sql(features, centres)} AS _ds")
+        dists = dists.selectExpr(*keep, *[f"_ds[{j}] AS {n}" for j, n in enumerate(names)])
+    else:
+        dists = points.select("*", *[sq_dist_unrolled(element_cols(features, d), c).alias(n) for c, n in zip(centres, names)])
+    label, best = nearest_sql(names)
+    return dists.selectExpr(*keep, f"{label} AS cluster_id", f"{best} AS sq_dist")
 
 
 def label_points(scored: DataFrame) -> DataFrame:
