@@ -140,9 +140,11 @@ def approx_distinct_vectors(spark: SparkSession, base: str, rsd: float = 0.01) -
     """HyperLogLog++ estimate of the distinct vector count, in one pass.
 
     The vector is hashed element-wise as doubles, so repeated vectors never
-    raise the estimate; rsd 0.01 keeps the error far inside 5 %.
+    raise the estimate; rsd 0.01 keeps the error far inside 5 %. A negative
+    zero is hashed as zero, since the two compare equal.
     """
-    key = F.xxhash64(*[F.col("features").getItem(i) for i in range(STAT_DIM)])
+    elems = [F.col("features").getItem(i) for i in range(STAT_DIM)]
+    key = F.xxhash64(*[F.when(x == 0.0, F.lit(0.0)).otherwise(x) for x in elems])
     return points(spark, base).agg(F.approx_count_distinct(key, rsd).cast("long").alias("approx_distinct"))
 
 
