@@ -2,18 +2,28 @@
 
 Randomness comes from ``xxhash64`` of the seed and a stable key (the point id,
 or the vector itself), never from row order or partitioning, so the same seed
-returns the same rows on any layout. Top-k selections are ``orderBy().limit()``
-which Spark plans as a per-partition top-k merged once: only k rows per task
-move.
+returns the same rows on any layout. Small top-k selections are
+``orderBy().limit()``, which Spark plans as a per-partition top-k merged
+once: only k rows per task move. A large exact sample is cut by a key
+threshold instead, so it is never merged in one task.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _UNIT = float(1 << 53)
 
+# Largest n drawn as one top-k; above it the n smallest keys are found by
+# a key threshold, so no task ever holds the whole sample.
+TOP_K_LIMIT = 100_000
+
+_MIN_KEY = -(1 << 63)
+_MAX_KEY = (1 << 63) - 1
+
 
 def _vector_key(features: str, seed: int) -> Column:
     return F.xxhash64(F.lit(int(seed)), F.col(features))
@@ -25,16 +35,60 @@ def uniform_key(seed: int, *cols: str | Column) -> Column:
     return F.shiftrightunsigned(h, 11).cast("double") / F.lit(_UNIT)
 
 
-def sample_exact(points: DataFrame, n: int, seed: int, id_col: str = "point_id") -> DataFrame:
+def sample_exact(
+    points: DataFrame,
+    n: int,
+    seed: int,
+    id_col: str = "point_id",
+    top_k_limit: int = TOP_K_LIMIT,
+) -> DataFrame:
     """Exactly min(n, N) distinct points, every subset of that size equally likely.
 
     Each point gets a pseudo-random key from (seed, id); the n smallest keys
-    win, ties broken by id.
+    win, ties broken by id. Up to ``top_k_limit`` rows this is one top-k;
+    beyond it see ``_smallest_keys``.
     """
     if n < 0:
         raise ValueError("n must be non-negative")
-    key = F.xxhash64(F.lit(int(seed)), F.col(id_col))
-    return points.withColumn("_key", key).orderBy("_key", id_col).limit(n).drop("_key")
+    keyed = points.withColumn("_key", F.xxhash64(F.lit(int(seed)), F.col(id_col)))
+    if n <= top_k_limit:
+        return keyed.orderBy("_key", id_col).limit(n).drop("_key")
+    return _smallest_keys(keyed, n, id_col).drop("_key")
+
+
+def _key_at(q: float) -> int:
+    """The signed 64-bit key below which a fraction q of uniform keys fall."""
+    return max(_MIN_KEY, min(_MAX_KEY, _MIN_KEY + int(q * 2.0**64)))
+
+
+def _smallest_keys(keyed: DataFrame, n: int, id_col: str) -> DataFrame:
+    """The n rows with the smallest (_key, id), without gathering them in one task.
+
+    The keys are uniform, so about n of the N rows have a key below the
+    fraction n/N of the key range. One pass counts the rows below a low and a
+    high threshold a few standard deviations either side; when the two
+    counts bracket n, every row below the low one is taken by a filter and
+    only the band between them (O(√n) rows) goes through an exact top-k for
+    the remainder. A band that misses n is widened and counted again.
+    """
+    total = keyed.count()
+    if n >= total:
+        return keyed
+    spread = 8.0 * math.sqrt(n) + 16.0
+    while True:
+        lo = _key_at((n - spread) / total)
+        hi = _key_at((n + spread) / total) if n + spread < total else None
+        below_hi = F.lit(True) if hi is None else F.col("_key") < F.lit(hi)
+        counts = keyed.agg(
+            F.count(F.when(F.col("_key") < F.lit(lo), 1)).alias("below"),
+            F.count(F.when(below_hi, 1)).alias("upto"),
+        ).first()
+        if counts["below"] <= n <= counts["upto"]:
+            break
+        spread *= 4.0
+    inner = keyed.where(F.col("_key") < F.lit(lo))
+    band = keyed.where((F.col("_key") >= F.lit(lo)) & below_hi)
+    return inner.unionByName(band.orderBy("_key", id_col).limit(n - counts["below"]))
 
 
 def sample_fraction(points: DataFrame, fraction: float, seed: int, id_col: str = "point_id") -> DataFrame:

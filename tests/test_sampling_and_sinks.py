@@ -171,3 +171,12 @@ def test_streaming_ingest_takes_each_file_once(spark, tmp_path):
     ingest_landed_files(spark, str(landing), table, bad, ck)
     assert sorted(r["line_id"] for r in spark.read.parquet(table).collect()) == [1, 101]
     assert sorted(r["line_id"] for r in spark.read.parquet(bad).collect()) == [2, 102]
+
+
+@pytest.mark.parametrize("n", [0, 1, 500, 4999, 5000, 9999, 10000, 12000])
+def test_large_exact_samples_match_the_top_k(spark, n):
+    pts = spark.range(10000).withColumnRenamed("id", "point_id").repartition(7)
+    want = sorted(r["point_id"] for r in sampling.sample_exact(pts, n, 11).collect())
+    got = sorted(r["point_id"] for r in sampling.sample_exact(pts, n, 11, top_k_limit=0).collect())
+    assert got == want
+    assert len(got) == min(n, 10000)
