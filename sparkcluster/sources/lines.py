@@ -21,6 +21,7 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparkcluster.functions.numbers import PLAIN_DECIMAL, is_finite, trim_field
 from sparkcluster.sources.tables import read_table
@@ -105,26 +106,30 @@ def classify_lines(
     return _with_rules(lines, prefix, dim, sep)
 
 
+def _rows_where(judged: DataFrame, keep: Column, cols: list[str]) -> DataFrame:
+    """``cols`` of the rows where ``keep`` holds, as a generator rather than a filter.
+
+    A filter on the verdict would be pushed below the parsing projections
+    with every field expression inlined into it, parsing each line again;
+    ``inline`` over a zero- or one-element array keeps the verdict where it
+    was computed, and the kept columns stay plain columns downstream.
+    """
+    row = F.struct(*[F.col(c) for c in cols])
+    kind = T.ArrayType(judged.select(row.alias("r")).schema["r"].dataType)
+    one_or_none = F.when(keep, F.array(row)).otherwise(F.array().cast(kind))
+    return judged.select(F.inline(one_or_none))
+
+
 def parse_lines(
     lines: DataFrame,
     prefix: str = HEADER_PREFIX,
     dim: int = STAT_DIM,
     sep: str = ",",
 ) -> DataFrame:
-    """Valid lines only, with their ``features``; header and invalid lines go.
-
-    The verdict is applied with ``explode`` over a zero- or one-element array
-    rather than a filter. A filter would be pushed below the parsing
-    projections with every field expression inlined into it, parsing each
-    line twice; after the generator, ``features`` is a plain column that
-    later distance and sum expressions can reference cheaply.
-    """
+    """Valid lines only, with their ``features``; header and invalid lines go."""
     judged = _with_rules(lines.where(~is_header(prefix)), prefix, dim, sep)
     keep = [c for c in judged.columns if c not in ("header", "reason", "features")]
-    one_or_none = F.when(
-        F.col("reason").isNull(), F.array(F.col("features"))
-    ).otherwise(F.array().cast("array<array<double>>"))
-    return judged.select(*keep, F.explode(one_or_none).alias("features"))
+    return _rows_where(judged, F.col("reason").isNull(), keep + ["features"])
 
 
 def parse_stat_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -172,7 +177,8 @@ def quarantine_lines(
 ) -> DataFrame:
     """Invalid non-header lines with the first rule each breaks."""
     judged = _with_rules(lines.where(~is_header(prefix)), prefix, dim, sep)
-    return judged.where(F.col("reason").isNotNull()).drop("header", "features")
+    keep = [c for c in judged.columns if c not in ("header", "features")]
+    return _rows_where(judged, F.col("reason").isNotNull(), keep)
 
 
 def quarantine_invalid_lines(spark: SparkSession, base: str) -> DataFrame:
