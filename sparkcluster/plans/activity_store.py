@@ -4,14 +4,21 @@ The store holds two things under one folder:
 
 * ``features``: a versioned table (user_id, features), one committed version
   per applied batch, tagged with the last loaded day it covers;
-* ``counted/through=<day>``: the action ids counted by that batch.
+* ``counted/through=<day>``: the action ids counted by that batch,
+  partitioned by the month of ``action_at``.
 
 ``apply(actions, through_day)`` merges every loaded day after the last applied
 one, up to ``through_day``: one day when it runs daily, all pending days at
-once after an outage. Actions already counted by an earlier batch are skipped
-(anti-join on action_id), counts are added element-wise to the current
-vectors, the batch's ids are recorded, and only then is the new version
-published. Re-running a day that is already covered changes nothing; a batch
+once after an outage. Actions already counted by an earlier batch are skipped,
+counts are added element-wise to the current vectors, the batch's ids are
+recorded, and only then is the new version published.
+
+A redelivered event repeats its whole row, action time included, so an
+earlier copy can only sit in the same action month. The skip is therefore an
+anti-join on (action month, action_id) against only the recorded partitions
+of the months the batch touches: a daily merge reads the ids of the last
+month or two, not the whole history. Months rather than days keep the
+number of folders and small files per batch low. Re-running a day that is already covered changes nothing; a batch
 that stopped before publishing is simply redone, overwriting its own id
 folder.
 """
@@ -30,6 +37,10 @@ from sparkcluster.sources import versioned
 from sparkcluster.sources.tables import read_table
 
 
+# Stands in for the action month of an event without an action time.
+NO_ACTION_MONTH = datetime.date(1970, 1, 1)
+
+
 def _zeros() -> F.Column:
     return F.array(*[F.lit(0.0) for _ in ACTION_TYPES])
 
@@ -55,15 +66,20 @@ class ActivityFeatureStore:
             return self.spark.createDataFrame([], "user_id BIGINT, features ARRAY<DOUBLE>")
         return versioned.read_current(self.spark, self.features_root)
 
-    def _counted_before(self, last: datetime.date | None) -> DataFrame | None:
-        if last is None:
+    def _counted_before(self, last: datetime.date | None, months: list[datetime.date]) -> DataFrame | None:
+        """Recorded (action_month, action_id) of batches up to ``last``, in ``months`` only."""
+        if last is None or not months:
             return None
         folders = [
             os.path.join(self.counted_root, f"through={d}")
             for d in self._recorded_batches()
             if d <= last
         ]
-        return self.spark.read.parquet(*folders).select("action_id") if folders else None
+        if not folders:
+            return None
+        ids = self.spark.read.option("basePath", self.counted_root).parquet(*folders)
+        ids = ids.select(F.col("action_month").cast("date").alias("action_month"), "action_id")
+        return ids.where(F.col("action_month").isin(*months))
 
     def _recorded_batches(self) -> list[datetime.date]:
         jvm = self.spark.sparkContext._jvm
@@ -90,12 +106,19 @@ class ActivityFeatureStore:
         batch = actions.where(day <= F.lit(through_day))
         if last is not None:
             batch = batch.where(day > F.lit(last))
-        batch = batch.select("action_id", "user_id", "action_type").dropDuplicates(["action_id"])
-        earlier = self._counted_before(last)
-        if earlier is not None:
-            batch = batch.join(earlier, "action_id", "left_anti")
+        action_month = F.coalesce(F.trunc(F.to_date("action_at"), "month"), F.lit(NO_ACTION_MONTH))
+        batch = batch.select("action_id", "user_id", "action_type", action_month.alias("action_month"))
+        batch = batch.dropDuplicates(["action_id"])
+        if last is not None:
+            months = [r["action_month"] for r in batch.select("action_month").distinct().collect()]
+            earlier = self._counted_before(last, months)
+            if earlier is not None:
+                batch = batch.join(earlier, ["action_month", "action_id"], "left_anti")
         ids_path = os.path.join(self.counted_root, f"through={through_day}")
-        batch.select("action_id").write.mode("overwrite").parquet(ids_path)
+        # Range-partitioned on (month, id): each task writes one or two month
+        # folders, and a month holding most of the batch is split over many tasks.
+        ids = batch.select("action_month", "action_id").repartitionByRange("action_month", "action_id")
+        ids.write.partitionBy("action_month").mode("overwrite").parquet(ids_path)
         new = activity_features(batch).withColumnRenamed("features", "added")
         merged = self.current().join(new, "user_id", "full_outer").select(
             "user_id",
@@ -119,7 +142,7 @@ def upsert_user_activity_features(spark: SparkSession, base: str, daily_tail: in
     after an outage; the remaining days are merged one at a time, and the
     last day is then merged again, which must change nothing.
     """
-    actions = read_table(spark, base, "user_actions", "action_id", "user_id", "action_type", "loaded_at")
+    actions = read_table(spark, base, "user_actions", "action_id", "user_id", "action_type", "action_at", "loaded_at")
     days = loaded_days(actions)
     store = ActivityFeatureStore(spark, fresh_dir(spark, "activity_features"))
     if not days:

@@ -10,16 +10,18 @@ def actions(spark):
     # Invented events for the test, with a copy, odd spacing and case, and nulls.
     t = datetime.datetime
     rows = [
-        (1, 10, "up_vote", t(2026, 1, 1, 5)),
-        (1, 10, "up_vote", t(2026, 1, 1, 5)),  # redelivered copy
-        (2, 10, " Answer", t(2026, 1, 1, 6)),
-        (3, 11, "badge", t(2026, 1, 2, 1)),
-        (4, None, "edit", t(2026, 1, 2, 2)),
-        (5, 11, "unknown", t(2026, 1, 3, 2)),
-        (6, -1, "EDIT ", t(2026, 1, 3, 3)),
-        (7, 12, None, t(2026, 1, 3, 4)),
+        (1, 10, "up_vote", t(2026, 1, 1, 4), t(2026, 1, 1, 5)),
+        (1, 10, "up_vote", t(2026, 1, 1, 4), t(2026, 1, 1, 5)),  # redelivered copy
+        (1, 10, "up_vote", t(2026, 1, 1, 4), t(2026, 1, 3, 1)),  # redelivered two days later
+        (2, 10, " Answer", t(2026, 1, 1, 6), t(2026, 1, 1, 6)),
+        (3, 11, "badge", t(2025, 12, 20, 9), t(2026, 1, 2, 1)),  # loaded late
+        (4, None, "edit", t(2026, 1, 2, 1), t(2026, 1, 2, 2)),
+        (5, 11, "unknown", t(2026, 1, 3, 1), t(2026, 1, 3, 2)),
+        (6, -1, "EDIT ", t(2026, 1, 3, 2), t(2026, 1, 3, 3)),
+        (7, 12, None, t(2026, 1, 3, 3), t(2026, 1, 3, 4)),
     ]
-    return spark.createDataFrame(rows, "action_id BIGINT, user_id BIGINT, action_type STRING, loaded_at TIMESTAMP_NTZ")
+    schema = "action_id BIGINT, user_id BIGINT, action_type STRING, action_at TIMESTAMP_NTZ, loaded_at TIMESTAMP_NTZ"
+    return spark.createDataFrame(rows, schema)
 
 
 def table(df):
