@@ -21,6 +21,10 @@ _UNIT = float(1 << 53)
 # a key threshold, so no task ever holds the whole sample.
 TOP_K_LIMIT = 100_000
 
+# Largest prefix of rows collected while looking for the first k distinct
+# vectors; past it the vectors are de-duplicated by a grouped aggregate.
+PREFIX_LIMIT = 100_000
+
 _MIN_KEY = -(1 << 63)
 _MAX_KEY = (1 << 63) - 1
 
@@ -100,33 +104,82 @@ def sample_fraction(points: DataFrame, fraction: float, seed: int, id_col: str =
     return points.where(uniform_key(seed, id_col) < F.lit(float(fraction)))
 
 
-def seed_vectors(points: DataFrame, k: int, seed: int, features: str = "features") -> list[list[float]]:
+def _first_distinct(
+    rows: DataFrame,
+    order: list[Column],
+    k: int,
+    features: str,
+    grouped: DataFrame,
+    prefix_limit: int,
+) -> list[list[float]]:
+    """The first k distinct vectors of ``rows`` in ``order``.
+
+    Copies of a vector share its place in ``order`` (the order starts with
+    a key the vector determines, or with the vector's first id), so the first
+    k distinct vectors are those of the shortest sorted prefix that holds k.
+    A top-m of the rows is taken, m growing eightfold from 4k, so only m rows
+    per task move and no shuffle of the whole input is needed. When m passes
+    ``prefix_limit`` (few distinct vectors, or many copies up front),
+    ``grouped`` — one row per distinct vector, in the same order — answers
+    instead.
+    """
+    total = None
+    m = max(4 * k, 16)
+    while m <= prefix_limit:
+        found: list[list[float]] = []
+        seen = set()
+        taken = rows.orderBy(*order).limit(m).select(features).collect()
+        for r in taken:
+            v = tuple(r[features])
+            if v not in seen:
+                seen.add(v)
+                found.append(list(v))
+                if len(found) == k:
+                    return found
+        if len(taken) < m:
+            return found
+        total = total if total is not None else rows.count()
+        if m >= total:
+            return found
+        m *= 8
+    return [list(r[features]) for r in grouped.orderBy(*order).limit(k).select(features).collect()]
+
+
+def seed_vectors(
+    points: DataFrame, k: int, seed: int, features: str = "features", prefix_limit: int = PREFIX_LIMIT
+) -> list[list[float]]:
     """k distinct input vectors chosen at random, in draw order.
 
-    Distinct vectors are found with a grouped aggregate (partial aggregation
-    collapses a hot vector before the shuffle); each gets a key hashed from
-    (seed, vector) and the k smallest keys are drawn, so every distinct
-    vector has the same chance. Fewer than k distinct vectors is an error.
+    Each vector gets a key hashed from (seed, vector) and the k smallest
+    keys are drawn, so every distinct vector has the same chance. Copies of a
+    vector share its key, so a short sorted prefix of the points holds the
+    draw (see ``_first_distinct``). Fewer than k distinct vectors is an error.
     """
-    distinct = points.select(features).distinct().withColumn("_key", _vector_key(features, seed))
-    rows = distinct.orderBy("_key", features).limit(k).collect()
-    if len(rows) < k:
-        raise ValueError(f"only {len(rows)} distinct vectors, fewer than k = {k}")
-    return [list(r[features]) for r in rows]
+    keyed = points.select(features).withColumn("_key", _vector_key(features, seed))
+    grouped = keyed.distinct()
+    found = _first_distinct(keyed, [F.col("_key"), F.col(features)], k, features, grouped, prefix_limit)
+    if len(found) < k:
+        raise ValueError(f"only {len(found)} distinct vectors, fewer than k = {k}")
+    return found
 
 
-def first_distinct_vectors(points: DataFrame, k: int, id_col: str, features: str = "features") -> list[list[float]]:
+def first_distinct_vectors(
+    points: DataFrame, k: int, id_col: str, features: str = "features", prefix_limit: int = PREFIX_LIMIT
+) -> list[list[float]]:
     """The first k distinct vectors met in ascending id order.
 
-    A vector's position is its smallest id, found by a grouped aggregate;
-    the k earliest positions are then a top-k.
+    The points sorted by id are read as a short prefix (see
+    ``_first_distinct``); the fallback gives each vector its smallest id with
+    a grouped aggregate and takes the k earliest.
     """
-    first_seen = points.groupBy(features).agg(F.min(id_col).alias("_first"))
-    rows = first_seen.orderBy("_first").limit(k).collect()
-    return [list(r[features]) for r in rows]
+    rows = points.select(F.col(id_col).alias("_first"), features)
+    grouped = points.groupBy(features).agg(F.min(id_col).alias("_first"))
+    return _first_distinct(rows, [F.col("_first"), F.col(features)], k, features, grouped, prefix_limit)
 
 
-def smallest_distinct_vectors(points: DataFrame, k: int, features: str = "features") -> list[list[float]]:
+def smallest_distinct_vectors(
+    points: DataFrame, k: int, features: str = "features", prefix_limit: int = PREFIX_LIMIT
+) -> list[list[float]]:
     """The k smallest distinct vectors, compared element by element."""
-    rows = points.select(features).distinct().orderBy(features).limit(k).collect()
-    return [list(r[features]) for r in rows]
+    rows = points.select(features)
+    return _first_distinct(rows, [F.col(features)], k, features, rows.distinct(), prefix_limit)

@@ -74,6 +74,25 @@ def test_first_and_smallest_distinct_vectors(spark):
     assert sampling.smallest_distinct_vectors(df, 3) == [[0.0, 3.0], [1.0, 9.0], [2.0, 2.0]]
 
 
+@pytest.mark.parametrize("prefix_limit", [0, 16, 100, 100_000])
+def test_distinct_vectors_behind_many_copies(spark, prefix_limit):
+    # 300 copies of one vector come first, so the sorted prefix must grow.
+    vecs = [(1, 0)] * 300 + [(i % 7, i % 5) for i in range(200)] + [(1, 0)] * 50
+    df = points(spark, vecs, 5)
+    seen = []
+    for v in vecs:
+        if [float(x) for x in v] not in seen:
+            seen.append([float(x) for x in v])
+    got = sampling.first_distinct_vectors(df, 6, "point_id", prefix_limit=prefix_limit)
+    assert got == seen[:6]
+    assert sampling.smallest_distinct_vectors(df, 6, prefix_limit=prefix_limit) == sorted(seen)[:6]
+    want = sampling.seed_vectors(df, 6, 3, prefix_limit=0)
+    assert sampling.seed_vectors(df, 6, 3, prefix_limit=prefix_limit) == want
+    assert len({tuple(v) for v in want}) == 6 and all(v in seen for v in want)
+    with pytest.raises(ValueError):
+        sampling.seed_vectors(df, 40, 3, prefix_limit=prefix_limit)
+
+
 def test_run_folder_round_trip_and_no_overwrite(spark, tmp_path):
     groups = [(0, 0), (2, 0), (0, 2), (2, 2)]
     vecs = groups + [(x + 100, y) for x, y in groups] + [(x, y + 100) for x, y in groups]
