@@ -16,7 +16,6 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -140,7 +139,8 @@ class PieceSampler:
 
     def _sample(self, units: list[str], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all units in order, and how many each has."""
-        which, distinct = pd.factorize(np.array(units, object))
+        found = pa.array(units, pa.string()).dictionary_encode()
+        which, distinct = found.indices.to_numpy().astype(np.int64), found.dictionary.to_numpy(zero_copy_only=False)
         lengths = np.fromiter(map(len, distinct), np.int64, len(distinct))
         # lattices are built for units of similar length together
         by_length = np.argsort(lengths, kind="stable")
