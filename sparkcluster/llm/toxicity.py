@@ -14,13 +14,14 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkcluster.llm.storage import stored
 from sparkcluster.sources.tables import read_table
 
 WORD = re.compile(r"\w+")
@@ -57,22 +58,15 @@ class ToxicityModel:
         self.weights, self.words, self.base = weights, frozenset(weights), base
 
     @staticmethod
-    def fit(examples: Iterable[tuple[dict[str, int], int]]) -> ToxicityModel:
-        """Fit on (word counts, 1 if toxic else 0) of labelled documents."""
-        clean: Counter[str] = Counter()
-        toxic, n_clean = [], 0
-        for counts, label in examples:
-            if label:
-                toxic.append(counts)
-            else:
-                clean.update(counts)
-                n_clean += 1
+    def fit(toxic: list[dict[str, int]], clean: dict[str, int], n_clean: int) -> ToxicityModel:
+        """Fit on the word counts of each toxic document, and those of ``n_clean`` others together.
+
+        ``clean`` names all words that may be weighted.
+        """
         if not toxic:
             return ToxicityModel({}, 0.0)
-        within = Counter(w for c in toxic for w in c)
-        words = sorted(w for w, n in within.items() if n >= LEAST_DOCUMENTS)
+        words = sorted(clean)
         index = {w: i for i, w in enumerate(words)}
-        toxic = [{w: n for w, n in c.items() if w in index} for c in toxic]
         # item 0 stands for what no word explains; every document has it once
         doc = np.concatenate([np.full(len(c) + 1, d) for d, c in enumerate(toxic)])
         item = np.concatenate([[0, *(index[w] + 1 for w in c)] for c in toxic])
@@ -113,15 +107,32 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxi
         .limit(rows)
     )
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    texts = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(sample), "doc_id")
+    texts = stored(texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).select("text", "toxic"), "toxicity_sample")
+
+    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        within: Counter[str] = Counter()
+        clean: Counter[str] = Counter()
+        for batch in batches:
+            for text, toxic in zip(*batch.to_pydict().values(), strict=True):
+                if toxic:
+                    within.update(set(features(text)))
+                else:
+                    clean.update(features(text))
+        words = list(within | clean)
+        yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), *(pa.array([c[w] for w in words], pa.int64()) for c in (within, clean))], ["word", "toxic", "clean"])
+
+    counts = texts.mapInArrow(totals, "word string, toxic long, clean long").groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    clean = {r.word: r.clean for r in counts.where(F.col("toxic") >= LEAST_DOCUMENTS).collect()}
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [Counter(features(t.as_py())) for t in batch.column(0)]
-            columns = [pa.array([list(c) for c in counts], pa.list_(pa.string())), pa.array([list(c.values()) for c in counts], pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays([*columns, batch.column(1)], ["words", "times", "toxic"])
+            own = [Counter(w for w in features(t) if w in clean) for t in batch.column(0).to_pylist()]
+            columns = [pa.array([list(c) for c in own], pa.list_(pa.string())), pa.array([list(c.values()) for c in own], pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays(columns, ["words", "times"])
 
-    texts = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(sample), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
-    found = texts.select("text", "toxic").mapInArrow(counted, "words array<string>, times array<int>, toxic int").collect()
-    return ToxicityModel.fit((dict(zip(r.words, r.times, strict=True)), r.toxic) for r in found)
+    toxic = texts.where("toxic = 1").select("text").mapInArrow(chosen, "words array<string>, times array<int>").toLocalIterator()
+    return ToxicityModel.fit([dict(zip(r.words, r.times, strict=True)) for r in toxic], clean, texts.where("toxic = 0").count())
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
