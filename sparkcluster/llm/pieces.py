@@ -28,7 +28,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 UNIT = re.compile(r" {0,15}[^ ]{1,48}| {1,16}")
 """What a lattice spans: a word with the spaces before it. A longer run of characters is cut."""
 
-UNITS_AT_ONCE = 1 << 20
+UNITS_AT_ONCE = 1 << 18
 LATTICES_AT_ONCE = 1 << 12
 LONGEST = 16
 """Characters of the longest piece that takes part."""
@@ -249,8 +249,8 @@ def sampled_pieces(docs: DataFrame, model: bytes, smoothing: float = 1.0) -> Dat
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = PieceSampler(model, smoothing)
         for whole in batches:
-            for at in range(0, whole.num_rows, 2500):
-                batch = whole.slice(at, 2500)
+            for at in range(0, whole.num_rows, 500):
+                batch = whole.slice(at, 500)
                 texts = [t or "" for t in batch.column(1).to_pylist()]
                 found = sampler.encode(texts, [k or 0 for k in batch.column(0).to_pylist()])
                 ends = np.cumsum([0, *map(len, found)])
