@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # A plain decimal: optional sign, digits with an optional fraction or a
 # fraction alone, then an optional exponent. No nan, inf, hex, underscores,
 # quotes or type suffixes.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Characters trimmed around every field: spaces and tabs only.
 FIELD_PAD = " \t"

@@ -40,7 +40,7 @@ from sparkcluster.functions.vectors import (
     sq_dist_sql,
 )
 from sparkcluster.operators.centroids import CENTROID_SCHEMA, check_centroids
-from sparkcluster.session import materialize
+from sparkcluster.session import ensure_checkpoint_dir, materialize
 
 IterationHook = Callable[[int, list[list[float]], float], None]
 
@@ -102,10 +102,14 @@ class PointSet:
         keep = [F.col(id_col)] if id_col else []
         prepared = points.select(*keep, arr.alias("_features")).where(guard)
         prepared = prepared.select(*keep, *spread("_features", d))
+        if durable:
+            # counting the partitions of an adaptive plan runs its shuffles: write the rows first
+            ensure_checkpoint_dir(self.spark)
+            prepared = prepared.checkpoint(eager=True)
         parallelism = self.spark.sparkContext.defaultParallelism
         if prepared.rdd.getNumPartitions() < parallelism:
             prepared = prepared.repartition(parallelism)
-        self.df = materialize(prepared, durable)
+        self.df = materialize(prepared, durable=False)
         self.n = self.df.count()
 
     def features(self) -> Column:

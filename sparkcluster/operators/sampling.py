@@ -2,10 +2,10 @@
 
 Randomness comes from ``xxhash64`` of the seed and a stable key (the point id,
 or the vector itself), never from row order or partitioning, so the same seed
-returns the same rows on any layout. Small top-k selections are
-``orderBy().limit()``, which Spark plans as a per-partition top-k merged
-once: only k rows per task move. A large exact sample is cut by a key
-threshold instead, so it is never merged in one task.
+returns the same rows on any layout. Seeds are the first k of the distinct
+vectors: copies are merged by a partial aggregate before any shuffle, and only
+k rows per task reach the driver. An exact sample is cut by a key threshold, so
+it is never merged in one task.
 """
 
 from __future__ import annotations
@@ -17,14 +17,6 @@ from pyspark.sql import functions as F
 
 _UNIT = float(1 << 53)
 
-# Largest n drawn as one top-k; above it the n smallest keys are found by
-# a key threshold, so no task ever holds the whole sample.
-TOP_K_LIMIT = 100_000
-
-# Largest prefix of rows collected while looking for the first k distinct
-# vectors; past it the vectors are de-duplicated by a grouped aggregate.
-PREFIX_LIMIT = 100_000
-
 _MIN_KEY = -(1 << 63)
 _MAX_KEY = (1 << 63) - 1
 
@@ -44,19 +36,15 @@ def sample_exact(
     n: int,
     seed: int,
     id_col: str = "point_id",
-    top_k_limit: int = TOP_K_LIMIT,
 ) -> DataFrame:
     """Exactly min(n, N) distinct points, every subset of that size equally likely.
 
     Each point gets a pseudo-random key from (seed, id); the n smallest keys
-    win, ties broken by id. Up to ``top_k_limit`` rows this is one top-k;
-    beyond it see ``_smallest_keys``.
+    win, ties broken by id.
     """
     if n < 0:
         raise ValueError("n must be non-negative")
     keyed = points.withColumn("_key", F.xxhash64(F.lit(int(seed)), F.col(id_col)))
-    if n <= top_k_limit:
-        return keyed.orderBy("_key", id_col).limit(n).drop("_key")
     return _smallest_keys(keyed, n, id_col).drop("_key")
 
 
@@ -104,82 +92,31 @@ def sample_fraction(points: DataFrame, fraction: float, seed: int, id_col: str =
     return points.where(uniform_key(seed, id_col) < F.lit(float(fraction)))
 
 
-def _first_distinct(
-    rows: DataFrame,
-    order: list[Column],
-    k: int,
-    features: str,
-    grouped: DataFrame,
-    prefix_limit: int,
-) -> list[list[float]]:
-    """The first k distinct vectors of ``rows`` in ``order``.
-
-    Copies of a vector share its place in ``order`` (the order starts with
-    a key the vector determines, or with the vector's first id), so the first
-    k distinct vectors are those of the shortest sorted prefix that holds k.
-    A top-m of the rows is taken, m growing eightfold from 4k, so only m rows
-    per task move and no shuffle of the whole input is needed. When m passes
-    ``prefix_limit`` (few distinct vectors, or many copies up front),
-    ``grouped`` — one row per distinct vector, in the same order — answers
-    instead.
-    """
-    total = None
-    m = max(4 * k, 16)
-    while m <= prefix_limit:
-        found: list[list[float]] = []
-        seen = set()
-        taken = rows.orderBy(*order).limit(m).select(features).collect()
-        for r in taken:
-            v = tuple(r[features])
-            if v not in seen:
-                seen.add(v)
-                found.append(list(v))
-                if len(found) == k:
-                    return found
-        if len(taken) < m:
-            return found
-        total = total if total is not None else rows.count()
-        if m >= total:
-            return found
-        m *= 8
-    return [list(r[features]) for r in grouped.orderBy(*order).limit(k).select(features).collect()]
-
-
-def seed_vectors(
-    points: DataFrame, k: int, seed: int, features: str = "features", prefix_limit: int = PREFIX_LIMIT
-) -> list[list[float]]:
+def _first(vectors: DataFrame, order: list[str], k: int, features: str) -> list[list[float]]:
+    """The first k rows of ``vectors``, which has one row per distinct vector."""
+    return [list(r[features]) for r in vectors.orderBy(*order).limit(k).select(features).collect()]
+
+
+def seed_vectors(points: DataFrame, k: int, seed: int, features: str = "features") -> list[list[float]]:
     """k distinct input vectors chosen at random, in draw order.
 
     Each vector gets a key hashed from (seed, vector) and the k smallest
-    keys are drawn, so every distinct vector has the same chance. Copies of a
-    vector share its key, so a short sorted prefix of the points holds the
-    draw (see ``_first_distinct``). Fewer than k distinct vectors is an error.
+    keys are drawn, so every distinct vector has the same chance. Fewer than k
+    distinct vectors is an error.
     """
-    keyed = points.select(features).withColumn("_key", _vector_key(features, seed))
-    grouped = keyed.distinct()
-    found = _first_distinct(keyed, [F.col("_key"), F.col(features)], k, features, grouped, prefix_limit)
+    keyed = points.select(features).distinct().withColumn("_key", _vector_key(features, seed))
+    found = _first(keyed, ["_key", features], k, features)
     if len(found) < k:
         raise ValueError(f"only {len(found)} distinct vectors, fewer than k = {k}")
     return found
 
 
-def first_distinct_vectors(
-    points: DataFrame, k: int, id_col: str, features: str = "features", prefix_limit: int = PREFIX_LIMIT
-) -> list[list[float]]:
-    """The first k distinct vectors met in ascending id order.
-
-    The points sorted by id are read as a short prefix (see
-    ``_first_distinct``); the fallback gives each vector its smallest id with
-    a grouped aggregate and takes the k earliest.
-    """
-    rows = points.select(F.col(id_col).alias("_first"), features)
+def first_distinct_vectors(points: DataFrame, k: int, id_col: str, features: str = "features") -> list[list[float]]:
+    """The first k distinct vectors met in ascending id order."""
     grouped = points.groupBy(features).agg(F.min(id_col).alias("_first"))
-    return _first_distinct(rows, [F.col("_first"), F.col(features)], k, features, grouped, prefix_limit)
+    return _first(grouped, ["_first", features], k, features)
 
 
-def smallest_distinct_vectors(
-    points: DataFrame, k: int, features: str = "features", prefix_limit: int = PREFIX_LIMIT
-) -> list[list[float]]:
+def smallest_distinct_vectors(points: DataFrame, k: int, features: str = "features") -> list[list[float]]:
     """The k smallest distinct vectors, compared element by element."""
-    rows = points.select(features)
-    return _first_distinct(rows, [F.col(features)], k, features, rows.distinct(), prefix_limit)
+    return _first(points.select(features).distinct(), [features], k, features)

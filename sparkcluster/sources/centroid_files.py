@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sparkcluster.functions.numbers import PLAIN_DECIMAL, is_finite
 from sparkcluster.sources.tables import read_table
 
-CENTROID_LINE = r'^(-?[0-9]+),"\[(.*)\]"$'
+CENTROID_LINE = r'^(-?[0-9]+),"\[(.*)\]"\z'
 
 
 def parse_centroid_lines(lines: DataFrame, dim: int = 8) -> DataFrame:

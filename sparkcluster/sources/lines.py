@@ -81,7 +81,7 @@ def _with_rules(lines: DataFrame, prefix: str, dim: int, sep: str) -> DataFrame:
     head = value.startswith(prefix)
     reason = (
         F.when(head, F.lit(None).cast("string"))
-        .when(value.rlike(r"^[ \t]*$"), F.lit("empty"))
+        .when(value.rlike(r"^[ \t]*\z"), F.lit("empty"))
         .when(F.col("_nf") != dim, F.lit("field_count"))
         .when(~all_plain, F.lit("not_a_number"))
         .when(~all_finite, F.lit("not_finite"))

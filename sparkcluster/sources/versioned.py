@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import os
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION = re.compile(r"^v=(\d+)_(.*)$")
+_VERSION = re.compile(r"^v=(\d+)_([^+]*)(?:\+.*)?$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -56,13 +57,17 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish(spark: SparkSession, root: str, df: DataFrame, tag: str) -> str:
-    """Write ``df`` as the next version, unless the current one has this tag."""
+    """Write ``df`` as the next version, unless the current one has this tag.
+
+    Each attempt writes a folder of its own, so what a failed one left behind
+    doesn't stand in the way of the next.
+    """
     if not re.fullmatch(r"[A-Za-z0-9._-]+", tag):
         raise ValueError(f"bad version tag {tag!r}")
     cur = current_version(spark, root)
     if cur is not None and cur[1] == tag:
         return cur[2]
     number = 0 if cur is None else cur[0] + 1
-    path = os.path.join(root, f"v={number:06d}_{tag}")
+    path = os.path.join(root, f"v={number:06d}_{tag}+{uuid.uuid4().hex}")
     df.write.mode("errorifexists").parquet(path)
     return path

@@ -36,10 +36,15 @@ LANDED_LINE_SCHEMA = T.StructType(
 
 
 def landed_lines(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of raw lines from the Parquet files landing in ``landing_dir``."""
+    """A stream of raw lines from the Parquet files landing in ``landing_dir``.
+
+    A file is read however old its modification time is: a copy that keeps
+    times may land long after it was written.
+    """
     return (
         spark.readStream.schema(LANDED_LINE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", "36500d")
         .parquet(landing_dir)
     )
 

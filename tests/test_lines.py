@@ -32,6 +32,11 @@ def test_mis_cased_or_indented_headers_are_invalid_lines(spark):
     assert reasons(spark, values) == [("Reputation,score", "not_a_number"), (" reputation,score", "not_a_number")]
 
 
+def test_line_breaks_are_not_part_of_a_number(spark):
+    assert reasons(spark, ["1,2\r", "1\r,2", "\r"]) == [("1,2\r", "not_a_number"), ("1\r,2", "not_a_number"), ("\r", "field_count")]
+    assert parsed(spark, ["1,2\r", "1\r,2"]) == []
+
+
 @pytest.mark.parametrize(
     "line, want",
     [

@@ -74,23 +74,21 @@ def test_first_and_smallest_distinct_vectors(spark):
     assert sampling.smallest_distinct_vectors(df, 3) == [[0.0, 3.0], [1.0, 9.0], [2.0, 2.0]]
 
 
-@pytest.mark.parametrize("prefix_limit", [0, 16, 100, 100_000])
-def test_distinct_vectors_behind_many_copies(spark, prefix_limit):
-    # 300 copies of one vector come first, so the sorted prefix must grow.
-    vecs = [(1, 0)] * 300 + [(i % 7, i % 5) for i in range(200)] + [(1, 0)] * 50
+def test_distinct_vectors_behind_many_copies(spark):
+    vecs = [(1, 0)] * 3000 + [(i % 7, i % 5) for i in range(200)] + [(1, 0)] * 50
     df = points(spark, vecs, 5)
     seen = []
     for v in vecs:
         if [float(x) for x in v] not in seen:
             seen.append([float(x) for x in v])
-    got = sampling.first_distinct_vectors(df, 6, "point_id", prefix_limit=prefix_limit)
+    got = sampling.first_distinct_vectors(df, 6, "point_id")
     assert got == seen[:6]
-    assert sampling.smallest_distinct_vectors(df, 6, prefix_limit=prefix_limit) == sorted(seen)[:6]
-    want = sampling.seed_vectors(df, 6, 3, prefix_limit=0)
-    assert sampling.seed_vectors(df, 6, 3, prefix_limit=prefix_limit) == want
+    assert sampling.smallest_distinct_vectors(df, 6) == sorted(seen)[:6]
+    want = sampling.seed_vectors(df, 6, 3)
+    assert sampling.seed_vectors(df.repartition(3), 6, 3) == want
     assert len({tuple(v) for v in want}) == 6 and all(v in seen for v in want)
     with pytest.raises(ValueError):
-        sampling.seed_vectors(df, 40, 3, prefix_limit=prefix_limit)
+        sampling.seed_vectors(df, 40, 3)
 
 
 def test_run_folder_round_trip_and_no_overwrite(spark, tmp_path):
@@ -152,6 +150,18 @@ def test_versioned_table_publishes_whole_versions(spark, tmp_path):
     assert versioned.read_current(spark, root).count() == 5
 
 
+def test_failed_publish_can_be_tried_again(spark, tmp_path):
+    root = str(tmp_path / "t")
+    versioned.publish(spark, root, spark.range(3), "a")
+    failing = spark.range(5).select(F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error(F.lit("lost")).cast("long")).alias("id"))
+    with pytest.raises(Exception, match="lost"):
+        versioned.publish(spark, root, failing, "b")
+    assert versioned.read_current(spark, root).count() == 3
+    versioned.publish(spark, root, spark.range(5), "b")
+    assert versioned.read_current(spark, root).count() == 5
+    assert versioned.current_version(spark, root)[:2] == (1, "b")
+
+
 def test_merge_upserts_and_is_idempotent(spark):
     cur = spark.createDataFrame(
         [(1, 0, "r1", "2026-01-01 00:00:00"), (1, 2, "r0", "2025-01-01 00:00:00"), (2, 1, "r1", "2026-01-01 00:00:00")],
@@ -186,6 +196,8 @@ def test_streaming_ingest_takes_each_file_once(spark, tmp_path):
     land("a", vals, 0)
     ingest_landed_files(spark, str(landing), table, bad, ck)
     land("b", vals, 100)
+    # a copy that kept its time may be months older than what landed before it
+    os.utime(landing / "b.parquet", (1_600_000_000, 1_600_000_000))
     ingest_landed_files(spark, str(landing), table, bad, ck)
     ingest_landed_files(spark, str(landing), table, bad, ck)
     assert sorted(r["line_id"] for r in spark.read.parquet(table).collect()) == [1, 101]
@@ -195,7 +207,7 @@ def test_streaming_ingest_takes_each_file_once(spark, tmp_path):
 @pytest.mark.parametrize("n", [0, 1, 500, 4999, 5000, 9999, 10000, 12000])
 def test_large_exact_samples_match_the_top_k(spark, n):
     pts = spark.range(10000).withColumnRenamed("id", "point_id").repartition(7)
-    want = sorted(r["point_id"] for r in sampling.sample_exact(pts, n, 11).collect())
-    got = sorted(r["point_id"] for r in sampling.sample_exact(pts, n, 11, top_k_limit=0).collect())
+    want = sorted(r["point_id"] for r in pts.orderBy(F.xxhash64(F.lit(11), "point_id"), "point_id").limit(n).collect())
+    got = sorted(r["point_id"] for r in sampling.sample_exact(pts, n, 11).collect())
     assert got == want
     assert len(got) == min(n, 10000)
