@@ -6,6 +6,11 @@ both directions, compares these with one another, and keeps what is better than
 before. A query walks the graph from a given node: it expands the best nodes it
 knows until their neighbours bring nothing better. The graph works on vectors
 rounded to a byte per component; results are scored on the original ones.
+
+How well this finds depends on the vectors and on how many there are. A sample
+of the queries is therefore also compared with every vector, and the graph is
+refined and searched more widely until enough of the sample's true neighbours
+are found.
 """
 
 from __future__ import annotations
@@ -18,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkcluster.llm.storage import stored
+from sparkcluster.llm.topk import as_matrix
 from sparkcluster.llm.vectors import valid_vectors
 from sparkcluster.sources.tables import read_table
 
@@ -34,7 +40,6 @@ PIVOTS = 1024
 SAMPLE = 16
 """Vectors sampled for each centre to place it."""
 
-MOST_ROUNDS = 8
 LEAST_GAIN = 0.002
 """Rounds end once the summed similarity of the graph grows by less than this share."""
 
@@ -42,9 +47,16 @@ OFFERS = 10
 """Neighbours that one meeting proposes to each node in it."""
 
 BEAM = 128
-"""Best nodes a query keeps while it searches."""
+"""Best nodes a query keeps while it searches, at first."""
+
+RECALL = 0.9
+"""Share of the true neighbours to find."""
 
-EXPANDED = 48
+TRIED = 512
+"""Queries, sampled by a hash, whose true neighbours are looked up to measure this."""
+
+COMPARED = 4096
+"""Queries compared with every vector at once."""
 
 LINKS = "a long, b long, sim float"
 
@@ -142,32 +154,41 @@ def first_links(points: DataFrame) -> DataFrame:
     return meetings(dealt.union(anywhere).groupBy("cell", "part").agg(F.collect_list("m").alias("ms")).select("ms"), DEGREE)
 
 
+def refined(points: DataFrame, links: DataFrame) -> DataFrame:
+    """The graph after the neighbours of each node, in both directions, were compared with one another."""
+    least = links.groupBy("a").agg(F.min("sim").alias("sim"), F.count("*").alias("n"))
+    least = least.select(F.col("a").alias("node"), F.when(F.col("n") >= DEGREE, F.col("sim")).otherwise(float("-inf")).cast("float").alias("least"))
+    known = points.join(least, "node")
+    around = both_ways(links)
+    groups = around.join(known, around["b"] == known["node"]).groupBy("a").agg(F.collect_list(F.struct("node", "code", "least")).alias("ms"))
+    return stored(best_links(links.union(meetings(groups.select("ms"), OFFERS)).distinct()), "neighbour_graph")
+
+
 def neighbour_graph(points: DataFrame) -> DataFrame:
     """(a, b, sim): up to ``DEGREE`` of the most similar nodes b for each node a of ``points`` (node, code)."""
     links = stored(best_links(first_links(points).distinct()), "neighbour_graph")
     total = links.agg(F.sum("sim"), F.count("*")).first()
-    for _ in range(MOST_ROUNDS):
-        least = links.groupBy("a").agg(F.min("sim").alias("sim"), F.count("*").alias("n"))
-        least = least.select(F.col("a").alias("node"), F.when(F.col("n") >= DEGREE, F.col("sim")).otherwise(float("-inf")).cast("float").alias("least"))
-        known = points.join(least, "node")
-        around = both_ways(links)
-        groups = around.join(known, around["b"] == known["node"]).groupBy("a").agg(F.collect_list(F.struct("node", "code", "least")).alias("ms"))
-        links = stored(best_links(links.union(meetings(groups.select("ms"), OFFERS)).distinct()), "neighbour_graph")
+    while True:
+        links = refined(points, links)
         before, total = total, links.agg(F.sum("sim"), F.count("*")).first()
         if total[1] == before[1] and total[0] - before[0] <= LEAST_GAIN * abs(before[0]):
-            break
-    return links
+            return links
 
 
-def walk(points: DataFrame, links: DataFrame, queries: DataFrame) -> DataFrame:
-    """(query, node): the best nodes that a greedy search from each query's entry finds.
+def surroundings(points: DataFrame, links: DataFrame) -> DataFrame:
+    """(a, around): the neighbours of each node in both directions, with their codes."""
+    around = both_ways(links)
+    out = around.join(points, around["b"] == points["node"]).groupBy("a").agg(F.collect_list(F.struct("node", "code")).alias("around"))
+    return stored(out, "neighbours_with_codes")
+
+
+def walk(out: DataFrame, queries: DataFrame, beam: int = BEAM) -> DataFrame:
+    """(query, node): the ``beam`` best nodes that a greedy search from each query's entry finds.
 
-    ``queries`` has (query, code, node), the last being where it starts.
+    ``out`` has the ``surroundings`` of each node; ``queries`` has (query, code,
+    node), the last being where it starts.
     """
-    member = F.struct("node", "code")
-    around = both_ways(links)
-    out = around.join(points, around["b"] == points["node"]).groupBy("a").agg(F.collect_list(member).alias("around"))
-    out = stored(out, "neighbours_with_codes")
+    expanded = 3 * beam // 8
 
     def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,9 +208,9 @@ def walk(points: DataFrame, links: DataFrame, queries: DataFrame) -> DataFrame:
     start = F.struct(F.lit(float("inf")).cast("float").alias("sim"), F.col("node"), F.lit(False).alias("done"))
     state = queries.select("query", F.array(start).alias("beam"))
     while True:
-        fresh = F.slice(F.filter("beam", lambda x: ~x["done"]), 1, EXPANDED)
+        fresh = F.slice(F.filter("beam", lambda x: ~x["done"]), 1, expanded)
         # a full beam takes in only what is better than its last
-        worst = F.when(F.size("beam") >= BEAM, F.element_at("beam", -1)["sim"]).otherwise(float("-inf")).cast("float").alias("least")
+        worst = F.when(F.size("beam") >= beam, F.element_at("beam", -1)["sim"]).otherwise(float("-inf")).cast("float").alias("least")
         ahead = stored(state.select("query", worst, F.explode(fresh).alias("x")).select("query", "least", "x.node"), "search_frontier")
         if ahead.isEmpty():
             return state.select("query", F.explode("beam").alias("x")).select("query", "x.node")
@@ -199,13 +220,76 @@ def walk(points: DataFrame, links: DataFrame, queries: DataFrame) -> DataFrame:
         kept = kept.unionByName(ahead.select("query", "node", F.lit(None).cast("float").alias("sim"), F.lit(True).alias("done")))
         each = kept.unionByName(found).groupBy("query", "node").agg(F.max("sim").alias("sim"), F.max("done").alias("done"))
         order = Window.partitionBy("query").orderBy(F.desc("sim"), "node")
-        each = each.withColumn("place", F.row_number().over(order)).where(F.col("place") <= BEAM)
-        beam = F.array_sort(F.collect_list(F.struct("place", "sim", "node", "done")))
-        state = stored(each.groupBy("query").agg(F.transform(beam, lambda x: F.struct(x["sim"], x["node"], x["done"])).alias("beam")), "search_state")
+        each = each.withColumn("place", F.row_number().over(order)).where(F.col("place") <= beam)
+        best = F.array_sort(F.collect_list(F.struct("place", "sim", "node", "done")))
+        state = stored(each.groupBy("query").agg(F.transform(best, lambda x: F.struct(x["sim"], x["node"], x["done"])).alias("beam")), "search_state")
+
+
+def compared(nodes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """(query, node): the ``k`` largest inner products of each query with other nodes, by trying all.
+
+    ``nodes`` has (node, v), ``queries`` (query), which names a node.
+    """
+    found = None
+    blocks = -(-queries.count() // COMPARED)
+    for block in range(blocks):
+        own = queries.where(F.pmod(F.xxhash64("query"), F.lit(blocks)) == block)
+        rows = own.join(nodes, F.col("query") == F.col("node")).select("query", "v").collect()
+        if rows:
+            part = stored(compared_block(nodes, np.array([r.query for r in rows]), np.array([r.v for r in rows]), k), "compared")
+            found = part if found is None else found.union(part)
+    return found
+
+
+def compared_block(nodes: DataFrame, names: np.ndarray, asked: np.ndarray, k: int) -> DataFrame:
+    """``compared`` for as many queries as are sent to the tasks together."""
+
+    def tried(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores, best = np.full((len(names), k), -np.inf), np.zeros((len(names), k), np.int64)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1024):
+                part = batch.slice(at, 1024)
+                ids = part.column(0).to_numpy()
+                new = asked @ as_matrix(part.column(1)).T
+                new[names[:, None] == ids] = -np.inf
+                scores, best = np.hstack([scores, new]), np.hstack([best, np.broadcast_to(ids, new.shape)])
+                top = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+                scores, best = np.take_along_axis(scores, top, axis=1), np.take_along_axis(best, top, axis=1)
+        query, place = np.nonzero(scores > -np.inf)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (names[query], best[query, place], scores[query, place])], ["query", "node", "score"])
+
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "node")
+    each = nodes.select("node", "v").mapInArrow(tried, "query long, node long, score double")
+    return each.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k).select("query", "node")
+
+
+def recall(found: DataFrame, true: DataFrame) -> float:
+    """The share of the ``true`` (query, node) that was found; 1 where there are none."""
+    hits = true.join(found.withColumn("hit", F.lit(1)), ["query", "node"], "left")
+    return hits.agg(F.count("hit") / F.count("*")).first()[0] if not true.isEmpty() else 1.0
+
+
+def candidates(nodes: DataFrame, points: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """(query, node): nodes that hold at least ``RECALL`` of the ``k`` nearest others, as measured on a sample.
+
+    Until they do, the graph is refined once more and searched with twice the
+    beam; once a search would read as much as trying all nodes, all are tried.
+    """
+    tried = stored(queries.orderBy(F.xxhash64("query"), "query").limit(TRIED), "tried_queries")
+    true = compared(nodes, tried.select("query"), k)
+    links, beam, n = neighbour_graph(points), BEAM, points.count()
+    while True:
+        out = surroundings(points, links)
+        if recall(walk(out, tried, beam), true) >= RECALL:
+            return walk(out, queries, beam)
+        if 2 * DEGREE * beam >= n:
+            # a vector is its own match too, which counts where its ids are several
+            return compared(nodes, queries.select("query"), k).union(queries.select("query", "node"))
+        links, beam = refined(points, links), 2 * beam
 
 
 def nearest(vectors: DataFrame, asked: Column, k: int = K) -> DataFrame:
-    """(query_id, rank, vec_id, score): about the ``k`` largest inner products of the rows that ``asked`` selects.
+    """(query_id, rank, vec_id, score): most of the ``k`` largest inner products of the rows that ``asked`` selects.
 
     ``vectors`` has (vec_id, v), all of one length. Equal vectors are one node
     of the graph. Scores are exact; ties go to the smaller vec_id, and a row
@@ -222,7 +306,7 @@ def nearest(vectors: DataFrame, asked: Column, k: int = K) -> DataFrame:
     points = stored(coded(nodes), "vector_codes")
     queries = stored(vectors.where(asked).select("vec_id", F.xxhash64("v").alias("query")), "queries")
     starts = points.join(queries.select("query").distinct(), F.col("node") == F.col("query")).select("query", "code", "node")
-    found = walk(points, neighbour_graph(points), starts)
+    found = candidates(nodes, points, starts, k)
     own = nodes.select(F.col("node").alias("query"), F.col("v").alias("q"))
     product = F.aggregate(F.zip_with("q", "v", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
     scored = found.join(own, "query").join(nodes, "node").select("query", "ids", product.alias("score"))

@@ -34,3 +34,11 @@ def test_copies_and_few_rows(spark):
     assert found(spark, rows, 5) == slow_nearest(rows, 5)
     assert found(spark, rows[-2:], 5) == slow_nearest(rows[-2:], 5)
     assert found(spark, rows[:0], 5) == {}
+
+
+def test_search_widens_until_it_finds_enough(spark, monkeypatch):
+    # a beam of fewer nodes than are asked for can't hold all of them
+    monkeypatch.setattr(neighbours, "BEAM", 8)
+    rows = list(enumerate(np.random.default_rng(3).normal(size=(600, 24)).tolist()))
+    want, got = slow_nearest(rows, 10), found(spark, rows, 10)
+    assert np.mean([len(set(got[q]) & set(want[q])) / 10 for q in want]) >= 0.88
