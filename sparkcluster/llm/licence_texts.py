@@ -1,4 +1,9 @@
-"""Texts of common licences, and the notices that stand for longer ones, by SPDX name."""
+"""Texts of common licences, and the notices that stand for longer ones, by SPDX name.
+
+Long licences are in ``licence_files``, one file for each.
+"""
+
+from importlib.resources import files
 
 _WARRANTY = """
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
@@ -100,3 +105,11 @@ limitations under the License.
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
 }
+
+END = "END OF TERMS AND CONDITIONS"
+"""What follows in some licences only says how to apply them, and is often left out."""
+
+for _file in sorted(files("sparkcluster.llm").joinpath("licence_files").iterdir(), key=lambda f: f.name):
+    _text = _file.read_text(encoding="utf-8")
+    _terms, _end, _ = _text.partition(END)
+    LICENCES.setdefault(_file.name.removesuffix(".txt"), []).extend([_text, _terms, _terms + _end] if _end else [_text])

@@ -15,3 +15,11 @@ def test_whole_texts_are_recognised(spark):
 
 def test_each_known_text_has_one_name(spark):
     assert known_digests(spark).count() == sum(map(len, LICENCES.values()))
+
+
+def test_long_licences_are_recognised(spark):
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"]
+    texts = [max(LICENCES[name], key=len) for name in names]
+    assert min(map(len, texts)) > 5000
+    got = find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), known_digests(spark))
+    assert [r.licence for r in got.orderBy("doc_id").collect()] == names
