@@ -1,44 +1,75 @@
 """Licence texts recognised by the digest of a canonical form.
 
 Two copies of a licence differ in line breaks, comment marks, spelling and the
-copyright line that names its holder. The canonical form drops all of these;
+copyright notice that names its holder. The canonical form drops all of these;
 a text is a known licence if the digest of its canonical form is. Texts are
 compared whole: a document that only quotes a licence is not one.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkcluster.llm.licence_texts import LICENCES
 from sparkcluster.sources.tables import read_table
 
-COPYRIGHT_LINE = r"(?im)^[\s/*#;!>-]*(copyright\b|\(c\)|©|all rights reserved).*$"
+SIGNS = (("©", " copyright c "), ("&", " and "))
 
 SPELLINGS = (
-    # (as also written, as compared); applied in lower case
-    ("©", "copyright"),
+    # (as also written, as compared); applied in lower case and without punctuation
     ("licenc", "licens"),
-    ("sub-licens", "sublicens"),
     ("sub licens", "sublicens"),
-    ("non-commercial", "noncommercial"),
+    ("non commercial", "noncommercial"),
     ("isation", "ization"),
     ("favour", "favor"),
     ("acknowledgement", "acknowledgment"),
     ("fulfil ", "fulfill "),
     ("merchantibility", "merchantability"),
-    ("https:", "http:"),
-    ("&", " and "),
+    ("https ", "http "),
+    ("all rights reserved ", ""),
+)
+
+HOLDER = 200
+"""Most characters of one copyright notice."""
+
+
+def openings() -> list[str]:
+    """The first words of each known text in canonical form: a copyright notice ends before them."""
+    found = {"everyone is permitted to"}
+    for text in (t for own in LICENCES.values() for t in own):
+        words = " ".join(re.findall(r"[^\W_]+", text.lower())[:12]) + " "
+        for variant, form in SPELLINGS:
+            words = words.replace(variant, form)
+        found.add(" ".join(words.split()[:4]))
+    return sorted(found)
+
+
+# a notice has the sign or a year; without them it must stand right before a licence
+_SIGNED = r"(?:copyright c|copyright \d{4}|c \d{4})\b"
+_OPENING = f"(?:{'|'.join(openings())})\\b"
+NOTICES = (
+    rf"\b(?:copyright )?{_SIGNED}.{{0,{HOLDER}}}?(?=\b(?:copyright )?{_SIGNED}|\b{_OPENING}|$)",
+    rf"\bcopyright .{{0,{HOLDER}}}?(?=\b{_OPENING})",
 )
 
 
 def canonical(text: Column) -> Column:
-    """The words of a text in lower case and one spelling, without copyright lines; null as empty."""
-    text = F.lower(F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), COPYRIGHT_LINE, ""))
+    """The words of a text in lower case and one spelling, without copyright notices; null as empty.
+
+    Notices are found by their words alone, so line breaks make no difference.
+    """
+    text = F.lower(F.coalesce(text.cast("string"), F.lit("")))
+    for sign, words in SIGNS:
+        text = F.replace(text, F.lit(sign), F.lit(words))
+    text = F.concat(F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     for variant, form in SPELLINGS:
         text = F.replace(text, F.lit(variant), F.lit(form))
-    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+    for notice in NOTICES:
+        text = F.regexp_replace(text, notice, "")
+    return F.trim(text)
 
 
 def known_digests(spark: SparkSession, texts: dict[str, list[str]] = LICENCES) -> DataFrame:

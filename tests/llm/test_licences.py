@@ -1,3 +1,5 @@
+import textwrap
+
 from sparkcluster.llm.licence_texts import LICENCES
 from sparkcluster.llm.licences import find_licences, known_digests
 
@@ -23,3 +25,19 @@ def test_long_licences_are_recognised(spark):
     assert min(map(len, texts)) > 5000
     got = find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), known_digests(spark))
     assert [r.licence for r in got.orderBy("doc_id").collect()] == names
+
+
+def test_line_breaks_and_notices_make_no_difference(spark):
+    # invented holders
+    notices = ["", "Copyright (c) 2031 Invented Holder, Inc. All rights reserved.", "© 2030, 2031 A. Nobody", "Copyright 2029 A. Nobody\nCopyright (C) 2031 B. Nobody", "Copyright Invented contributors"]
+    rows = [(name, f"{notice}\n{text}") for name, own in LICENCES.items() for text in own for notice in notices]
+    wrapped = [(name, textwrap.fill(text, width, break_long_words=False)) for name, text in rows for width in (20, 33, 47, 60, 72, 80, 100, 10**6)]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(wrapped)], "doc_id long, text string")
+    got = {r.doc_id: r.licence for r in find_licences(docs, known_digests(spark)).collect()}
+    assert [(name, text[:200]) for i, (name, text) in enumerate(wrapped) if got[i] != name] == []
+
+
+def test_only_notices_are_left_out(spark):
+    # an invented condition after the notice
+    text = "Copyright (c) 2031 Invented Holder\n" + LICENCES["MIT"][0] + "Copyright holders may end this permission at any time."
+    assert find_licences(spark.createDataFrame([(1, text)], "doc_id long, text string"), known_digests(spark)).first().licence is None
