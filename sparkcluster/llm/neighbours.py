@@ -62,22 +62,40 @@ LINKS = "a long, b long, sim float"
 
 
 def codes_of(column: pa.Array) -> np.ndarray:
-    """Binary vectors of one byte a component as the rows of a matrix."""
-    return np.frombuffer(b"".join(column.to_pylist()), np.int8).reshape(len(column), -1).astype(np.float32)
+    """Coded vectors as the rows of a matrix: a byte per component times the vector's own scale."""
+    rows = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+    return rows[:, :-4].view(np.int8) * rows[:, -4:].copy().view(np.float32)
+
+
+def directions(codes: np.ndarray) -> np.ndarray:
+    """Vectors scaled to length 1: which products with a vector are largest does not depend on its length."""
+    codes = codes / np.maximum(np.abs(codes).max(axis=1, keepdims=True), np.finfo(np.float32).tiny)
+    return codes / np.maximum(np.sqrt((codes * codes).sum(axis=1, keepdims=True)), np.finfo(np.float32).tiny)
 
 
 def coded(vectors: DataFrame) -> DataFrame:
-    """(node, code): vectors with one byte per component, on one scale for all."""
+    """(node, code): vectors with one byte per component, and four for the scale of each vector.
+
+    Scales are relative to the largest component of all, so that they fit.
+    """
     largest = vectors.select(F.max(F.array_max(F.transform("v", F.abs)))).first()[0] or 1.0
 
     def rounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = [np.rint(np.asarray(v) * (127 / largest)).astype(np.int8).tobytes() for v in batch.column(1).to_pylist()]
+            codes = []
+            for v in map(np.asarray, batch.column(1).to_pylist()):
+                own = np.abs(v).max() or 1.0
+                codes.append(np.rint(v / own * 127).astype(np.int8).tobytes() + np.float32(own / largest / 127).tobytes())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes, pa.binary())], ["node", "code"])
 
     return vectors.select("node", "v").mapInArrow(rounded, "node long, code binary")
 
 
+def once(links: DataFrame) -> DataFrame:
+    """Each link once, though its similarity may have been rounded in several ways."""
+    return links.groupBy("a", "b").agg(F.max("sim").alias("sim"))
+
+
 def best_links(links: DataFrame, end: str = "a", most: int = DEGREE) -> DataFrame:
     """The ``most`` links with the highest similarity at each node ``end``."""
     order = Window.partitionBy(end).orderBy(F.desc("sim"), "a", "b")
@@ -93,6 +111,8 @@ def both_ways(links: DataFrame) -> DataFrame:
 def meetings(groups: DataFrame, offers: int) -> DataFrame:
     """Compare all members of each group, and link each to its best ``offers`` others.
 
+    The similarity of a link is the product of b with the direction of a.
+
     ``groups`` has one column of arrays of (node, code, least); a link must be
     more similar than the ``least`` of the node it is for.
     """
@@ -107,7 +127,7 @@ def meetings(groups: DataFrame, offers: int) -> DataFrame:
                 some = min(offers, len(nodes))
                 for at in range(0, len(nodes), 1024):
                     own = slice(at, at + 1024)
-                    sims = codes[own] @ codes.T
+                    sims = directions(codes[own]) @ codes.T
                     sims[nodes[own, None] == nodes] = -np.inf
                     best = np.argpartition(-sims, some - 1, axis=1)[:, :some]
                     sim = np.take_along_axis(sims, best, axis=1)
@@ -134,14 +154,14 @@ def first_links(points: DataFrame) -> DataFrame:
     n = points.count()
     pivots = min(PIVOTS, -(-n // CELL))
     sample = points.orderBy(F.xxhash64("node"), "node").limit(SAMPLE * pivots).collect()
-    around = centres(codes_of(pa.array([bytes(p.code) for p in sample], pa.binary())), pivots)
+    around = centres(directions(codes_of(pa.array([bytes(p.code) for p in sample], pa.binary()))), pivots)
     offset = (around * around).sum(axis=1) / 2
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 4096):
                 part = batch.slice(at, 4096)
-                near = np.argsort(offset - codes_of(part.column(1)) @ around.T, axis=1)[:, :2]
+                near = np.argsort(offset - directions(codes_of(part.column(1))) @ around.T, axis=1)[:, :2]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(near.tolist(), pa.list_(pa.int32()))], ["node", "code", "cells"])
 
     in_cells = stored(points.mapInArrow(placed, "node long, code binary, cells array<int>").select("node", "code", F.explode("cells").alias("cell")), "cells")
@@ -161,12 +181,12 @@ def refined(points: DataFrame, links: DataFrame) -> DataFrame:
     known = points.join(least, "node")
     around = both_ways(links)
     groups = around.join(known, around["b"] == known["node"]).groupBy("a").agg(F.collect_list(F.struct("node", "code", "least")).alias("ms"))
-    return stored(best_links(links.union(meetings(groups.select("ms"), OFFERS)).distinct()), "neighbour_graph")
+    return stored(best_links(once(links.union(meetings(groups.select("ms"), OFFERS)))), "neighbour_graph")
 
 
 def neighbour_graph(points: DataFrame) -> DataFrame:
     """(a, b, sim): up to ``DEGREE`` of the most similar nodes b for each node a of ``points`` (node, code)."""
-    links = stored(best_links(first_links(points).distinct()), "neighbour_graph")
+    links = stored(best_links(once(first_links(points))), "neighbour_graph")
     total = links.agg(F.sum("sim"), F.count("*")).first()
     while True:
         links = refined(points, links)
@@ -197,7 +217,7 @@ def walk(out: DataFrame, queries: DataFrame, beam: int = BEAM) -> DataFrame:
                 around = part.column(3)
                 sizes = np.diff(around.offsets.to_numpy())
                 members = around.flatten()
-                asked = np.repeat(codes_of(part.column(1)), sizes, axis=0)
+                asked = np.repeat(directions(codes_of(part.column(1))), sizes, axis=0)
                 sims = (codes_of(members.field("code")) * asked).sum(axis=1, dtype=np.float32)
                 better = np.flatnonzero(sims > np.repeat(part.column(2).to_numpy(), sizes))
                 query = np.repeat(part.column(0).to_numpy(), sizes)[better]

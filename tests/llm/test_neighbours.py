@@ -42,3 +42,15 @@ def test_search_widens_until_it_finds_enough(spark, monkeypatch):
     rows = list(enumerate(np.random.default_rng(3).normal(size=(600, 24)).tolist()))
     want, got = slow_nearest(rows, 10), found(spark, rows, 10)
     assert np.mean([len(set(got[q]) & set(want[q])) / 10 for q in want]) >= 0.88
+
+
+def test_one_very_large_vector_hides_no_others(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL", 100)
+    vectors = np.random.default_rng(4).normal(size=(600, 6))
+    vectors[7] *= 1e6
+    nodes = spark.createDataFrame(list(enumerate(vectors.tolist())), "node long, v array<double>").cache()
+    points = neighbours.coded(nodes).cache()
+    starts = points.select(F.col("node").alias("query"), "code", "node")
+    # the search alone, without trying all nodes where it fails
+    found = neighbours.walk(neighbours.surroundings(points, neighbours.neighbour_graph(points)), starts, 32)
+    assert neighbours.recall(found, neighbours.compared(nodes, starts.select("query"), 10)) >= 0.9
