@@ -61,7 +61,7 @@ def test_audit_equals_applying_every_order(spark):
     docs, labels = made_up_rows()
     got = audit_filters(*frames(spark, docs, labels)).collect()
     wanted = slow_audit(docs, labels)
-    assert len(got) == len(wanted) == 600 * 4 - 600
+    assert len(got) == len(wanted) == 600 * 4
     assert {tuple(r[:3]): tuple(r[3:]) for r in got} == wanted
 
 
