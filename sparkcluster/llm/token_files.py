@@ -18,11 +18,11 @@ is read without the blocks around it.
 from __future__ import annotations
 
 import os
-import re
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -45,13 +45,13 @@ FORMAT = b"IDBITS01"
 HEADER = struct.Struct("<8sIIqqqqq")
 TOGETHER = 64
 BLOCK_IDS = 4096
-FILE_IDS = 1 << 23
+FILE_IDS = 1 << 22
 """A file ends with the document that reaches this many ids."""
 
-TEXT_BYTES = 1 << 24
+TEXT_BYTES = 1 << 22
 """Text encoded at once; a longer one is encoded alone."""
 
-MOST_WORDS = 1 << 19
+MOST_WORDS = 1 << 18
 """Words whose ids an encoder remembers."""
 
 
@@ -132,14 +132,22 @@ class TokenFile:
             at = end
 
 
+def gather(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches ``which`` of ``ids``, end to end, and the length of each."""
+    size = sizes[which]
+    ends = np.cumsum(size)
+    return ids[np.repeat(starts[which] - (ends - size), size) + np.arange(size.sum())], size
+
+
 class Encoder:
     """Token ids of texts by a vocabulary, given as the JSON of the tokenizers library.
 
     With ``by_word``, stretches between white space are encoded once each and
     their ids remembered. This is exact for vocabularies that drop white space.
+    A word of plain letters goes straight to the model, and so do the marks after it.
     """
 
-    LETTERS = [chr(c) for c in (*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC0, 0x100)) if chr(c).isalpha()]
+    LETTERS = [chr(c) for c in (*range(0x61, 0x7B), *range(0xDF, 0x100)) if chr(c).isalpha()]
     TAIL = ".,;:!?"
 
     def __init__(self, vocabulary: bytes, by_word: bool = True):
@@ -148,58 +156,75 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
         self.by_word = by_word
-        self.known: dict[str, bytes] = {"": b""}
         self.spelt = {}
+        letters = ""
         if by_word and self.tokenizer.normalizer and self.tokenizer.pre_tokenizer:
-            # letters that stay within a word, and how the vocabulary spells them
             for c in self.LETTERS:
-                pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(f"a{c}a"))
-                if len(pieces) == 1 and pieces[0][0][:1] == pieces[0][0][-1:] == "a":
-                    self.spelt[ord(c)] = pieces[0][0][1:-1]
-        self.plain = re.compile(f"([{''.join(map(chr, self.spelt))}]+)([{self.TAIL}]*)") if self.spelt else re.compile("(?!)")
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, np.uint32).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of ``words``: a word of letters goes straight to the model."""
-        rest, split = [], []
-        for word in words:
-            found = self.plain.fullmatch(word)
-            if found:
-                split.append((word, *found.groups()))
-            else:
-                rest.append(word)
-        tails = sorted({tail for _, _, tail in split})
-        letter, *after = self._whole(["a", *(f"a{tail}" for tail in tails)])
-        after = {tail: ids[len(letter) :] for tail, ids in zip(tails, after, strict=True)}
-        stems: dict[str, bytes] = {}
-        for word, stem, tail in split:
-            spelt = stem.translate(self.spelt)
-            if spelt not in stems:
-                stems[spelt] = np.array([t.id for t in self.tokenizer.model.tokenize(spelt)], np.uint32).tobytes()
-            self.known[word] = stems[spelt] + after[tail]
-        self.known.update(zip(rest, self._whole(rest), strict=True))
+                # letters that stay within a word, and how the vocabulary spells them
+                lower, upper = ([p for p, _ in self._pieces(f"a{x}a")] for x in (c, c.upper()))
+                if len(lower) == 1 and lower[0][:1] == lower[0][-1:] == "a":
+                    self.spelt[ord(c)] = lower[0][1:-1]
+                    letters += c + (c.upper() if lower == upper and len(c.upper()) == 1 and c.upper().lower() == c else "")
+        # without such letters nothing is plain
+        self.plain = f"^(?P<stem>[{letters or '^\\x00-\\x{10FFFF}'}]+)(?P<tail>[{self.TAIL}]*)$"
+        self._forget()
+
+    def _pieces(self, text: str) -> list[tuple[str, tuple[int, int]]]:
+        return self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(text))
+
+    def _forget(self) -> None:
+        self.known = {"": 0}
+        self.ids, self.starts, self.sizes = np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(1, np.int64)
+
+    def _whole(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _places(self, words: list[str], encode: Callable[[list[str]], list[list[int]]]) -> np.ndarray:
+        """The number of each word among the remembered ones; ``encode`` gives the ids of new words."""
+        new = [w for w in words if w not in self.known]
+        found = encode(new)
+        self.known.update(zip(new, range(len(self.sizes), len(self.sizes) + len(new)), strict=True))
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.append(self.sizes, sizes)
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum()))
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+
+    def _stems(self, words: list[str]) -> list[list[int]]:
+        model = self.tokenizer.model
+        return [[t.id for t in model.tokenize(w.translate(self.spelt))] for w in words]
+
+    def _tails(self, keys: list[str]) -> list[list[int]]:
+        letter, *after = self._whole(["a", *("a" + key[1:] for key in keys)])
+        return [ids[len(letter) :] for ids in after]
 
     def encode(self, texts: pa.StringArray) -> list[np.ndarray]:
         """The ids of each text; null counts as empty."""
         texts = pc.fill_null(texts, "")
         if not self.by_word:
-            return [np.frombuffer(ids, np.uint32) for ids in self._whole(texts.to_pylist())]
+            return [np.array(ids, np.uint32) for ids in self._whole(texts.to_pylist())]
         if len(self.known) > MOST_WORDS:
-            self.known = {"": b""}
+            self._forget()
         split = pc.ascii_split_whitespace(texts)
         found = split.flatten().dictionary_encode()
-        words = found.dictionary.to_pylist()
-        self._learn([w for w in words if w not in self.known])
-        parts = [self.known[w] for w in words]
-        own = np.frombuffer(b"".join(parts), np.uint32)
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
-        which = found.indices.to_numpy()
-        size = sizes[which]
-        ends = np.cumsum(size)
-        ids = own[np.repeat((np.cumsum(sizes) - sizes)[which] - (ends - size), size) + np.arange(size.sum())]
-        edges = np.append(0, ends)[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        words = found.dictionary
+        parts = pc.extract_regex(words, self.plain)
+        is_plain = parts.is_valid()
+        # each word is a stem and a tail; other words are whole, with an empty tail
+        halves = np.zeros((len(words), 2), np.int64)
+        other = pc.invert(is_plain)
+        halves[other.to_numpy(zero_copy_only=False), 0] = self._places(words.filter(other).to_pylist(), self._whole)
+        parts = parts.filter(is_plain)
+        stems = pc.utf8_lower(parts.field("stem")).dictionary_encode()
+        # no word holds a space, so tails can't be taken for words
+        tails = pc.binary_join_element_wise(" ", parts.field("tail"), "").dictionary_encode()
+        plain = is_plain.to_numpy(zero_copy_only=False)
+        halves[plain, 0] = self._places(stems.dictionary.to_pylist(), self._stems)[stems.indices.to_numpy()]
+        halves[plain, 1] = self._places(tails.dictionary.to_pylist(), self._tails)[tails.indices.to_numpy()]
+        own, size = gather(self.ids, self.starts, self.sizes, halves.reshape(-1))
+        sizes = size.reshape(-1, 2).sum(axis=1)
+        ids, size = gather(own, np.cumsum(sizes) - sizes, sizes, found.indices.to_numpy())
+        edges = np.append(0, np.cumsum(size))[split.offsets.to_numpy() - split.offsets[0].as_py()]
         return [ids[a:b] for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)]
 
 
