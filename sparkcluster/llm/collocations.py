@@ -29,6 +29,8 @@ from sparkcluster.sources.tables import read_table
 LEAST = 100
 LONGEST = 5
 BEST = 2000
+PARTS = 64
+"""Parts in which a language's phrases are ranked first."""
 
 KIND = np.zeros(256, np.uint8)
 KIND[list(b" \t")] = 1
@@ -43,7 +45,7 @@ FACTOR = np.uint64(0x9E3779B97F4A7C15)
 BURST = 4096
 """Phrases a hash table holds before it bursts."""
 
-HELD = 1_000_000
+HELD = 500_000
 """Phrases a task's trie holds before it gives some away."""
 
 HEAVY_SHARE = 1000
@@ -52,7 +54,10 @@ HEAVY_SHARE = 1000
 BITS_A_PHRASE, LEAST_BITS, MOST_BITS = 16, 16, 28
 """Size of a bitmap: 16 places for each phrase, between 2**16 and 2**28 places."""
 
-RUN = "prefix long, mark long, lang string, phrase string, n long"
+PREFIXES = 1 << 16
+"""Parts that prefixes are dealt to by a hash."""
+
+RUN = "prefix int, lang string, phrase string, n long"
 
 
 class Words:
@@ -213,8 +218,7 @@ class PhraseTrie:
         first = phrase_marks([hashes[place[:, 1]]], lang)
         text = pc.binary_join_element_wise(*[words.take(pa.array(place[:, i])) for i in range(1, place.shape[1])], " ")
         columns = {
-            "prefix": np.where(np.isin(first, heavy), marks, first).view(np.int64),
-            "mark": marks.view(np.int64),
+            "prefix": (np.where(np.isin(first, heavy), marks, first) % np.uint64(PREFIXES)).astype(np.int32),
             "lang": pc.utf8_slice_codeunits(words.take(pa.array(place[:, 0])), 1),
             "phrase": text,
             "n": pa.array([n for _, n in phrases], pa.int64()),
@@ -231,6 +235,16 @@ def by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]
                 yield lang.as_py(), Words(own)
 
 
+def with_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of (lang, phrase, n) with the hash that a phrase has in texts."""
+    for batch in batches:
+        marks = [
+            phrase_marks([np.array([xxhash.xxh64_intdigest(w)], np.uint64) for w in phrase.split(" ")], np.uint64(xxhash.xxh64_intdigest(f"\n{lang}")))[0]
+            for lang, phrase in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
+        ]
+        yield batch.append_column("mark", pa.array(np.array(marks, np.uint64).view(np.int64)))
+
+
 def count_phrases(texts: DataFrame, length: int, known: Broadcast | None, heavy: np.ndarray, least: int, held: int) -> DataFrame:
     """(lang, phrase, n, mark) of all phrases of ``length`` words with at least ``least`` occurrences.
 
@@ -242,7 +256,7 @@ def count_phrases(texts: DataFrame, length: int, known: Broadcast | None, heavy:
         for lang, words in by_language(batches):
             if length == 1:
                 total = len(words.which)
-                yield pa.RecordBatch.from_pylist([{"prefix": 0, "mark": 0, "lang": lang, "phrase": "", "n": total}], runs_schema)
+                yield pa.RecordBatch.from_pylist([{"prefix": 0, "lang": lang, "phrase": "", "n": total}], runs_schema)
             if not len(words.which):
                 continue
             rows, counts = words.phrases(length, np.uint64(xxhash.xxh64_intdigest(f"\n{lang}")), known and known.value)
@@ -257,9 +271,10 @@ def count_phrases(texts: DataFrame, length: int, known: Broadcast | None, heavy:
         for run in trie.spill(0):
             yield trie.as_run(run, heavy)
 
-    runs_schema = pa.schema([("prefix", pa.int64()), ("mark", pa.int64()), ("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
-    merged = texts.mapInArrow(runs, RUN).repartition("prefix").groupBy("prefix", "mark", "lang", "phrase").agg(F.sum("n").alias("n"))
-    return stored(merged.where((F.col("n") >= least) | (F.col("phrase") == "")).select("lang", "phrase", "n", "mark"), "phrases")
+    runs_schema = pa.schema([("prefix", pa.int32()), ("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
+    merged = texts.mapInArrow(runs, RUN).repartition("prefix").groupBy("prefix", "lang", "phrase").agg(F.sum("n").alias("n"))
+    frequent = merged.where((F.col("n") >= least) | (F.col("phrase") == "")).select("lang", "phrase", "n")
+    return stored(frequent.mapInArrow(with_marks, "lang string, phrase string, n long, mark long"), "phrases")
 
 
 def bitmap(phrases: DataFrame) -> np.ndarray:
@@ -352,8 +367,10 @@ def collocations(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, be
     score = F.call_function("div", F.lit(1000).cast("decimal(4,0)") * a * n, l * r).cast("long")
     weakest = cuts.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("at"))
     ranked = weakest.select("lang", "phrase", "a", "at.l", "at.r", "n", "at.score")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
+    # the best of each part first, so that no task sorts all phrases of a common language
+    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    for parts in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(PARTS))], ["lang"]):
+        ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy(*parts).orderBy(*order))).where(F.col("rank") <= best)
     return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
