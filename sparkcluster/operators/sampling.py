@@ -3,8 +3,7 @@
 Randomness comes from ``xxhash64`` of the seed and a stable key (the point id,
 or the vector itself), never from row order or partitioning, so the same seed
 returns the same rows on any layout. Seeds are the first k of the distinct
-vectors: copies are merged by a partial aggregate before any shuffle, and only
-k rows per task reach the driver. An exact sample is cut by a key threshold, so
+vectors, found by global minima without moving a point. An exact sample is cut by a key threshold, so
 it is never merged in one task.
 """
 
@@ -17,6 +16,9 @@ from pyspark.sql import functions as F
 
 _UNIT = float(1 << 53)
 
+CLASSES = 32
+"""Classes of vectors in which a pass looks for seeds at once."""
+
 _MIN_KEY = -(1 << 63)
 _MAX_KEY = (1 << 63) - 1
 
@@ -92,9 +94,34 @@ def sample_fraction(points: DataFrame, fraction: float, seed: int, id_col: str =
     return points.where(uniform_key(seed, id_col) < F.lit(float(fraction)))
 
 
-def _first(vectors: DataFrame, order: list[str], k: int, features: str) -> list[list[float]]:
-    """The first k rows of ``vectors``, which has one row per distinct vector."""
-    return [list(r[features]) for r in vectors.orderBy(*order).limit(k).select(features).collect()]
+def _first(points: DataFrame, key: Column, k: int, features: str) -> list[list[float]]:
+    """The first k distinct vectors by ``key``, then by the vector itself.
+
+    A pass finds the first row of each of ``CLASSES`` hash classes of vectors.
+    Those are distinct, however often a vector repeats, and no point moves. A
+    later pass looks only at what comes before the k-th vector found; it ends
+    when nothing does.
+    """
+    rows = points.select(key.alias("key"), F.col(features).alias("vector"))
+    own_class = F.pmod(F.xxhash64("vector"), F.lit(CLASSES))
+    found: dict[tuple[float, ...], object] = {}
+    while True:
+        rest = rows
+        if found:
+            rest = rest.where(~F.col("vector").isin(*[F.array(*map(F.lit, v)) for v in found]))
+        if len(found) == k:
+            last, at = list(found.items())[-1]
+            rest = rest.where((F.col("key") < F.lit(at)) | ((F.col("key") == F.lit(at)) & (F.col("vector") < F.array(*map(F.lit, last)))))
+        firsts = rest.agg(*[F.min(F.when(own_class == i, F.struct("key", "vector"))).alias(f"c{i}") for i in range(CLASSES)]).first()
+        new = [r for r in firsts if r is not None]
+        if not new:
+            return [list(v) for v in found]
+        ordered = sorted([(at, v) for v, at in found.items()] + [(r["key"], tuple(r["vector"])) for r in new])
+        # 0.0 and -0.0 are equal, but may be in two classes
+        found = {}
+        for at, v in ordered:
+            if len(found) < k:
+                found.setdefault(v, at)
 
 
 def seed_vectors(points: DataFrame, k: int, seed: int, features: str = "features") -> list[list[float]]:
@@ -104,8 +131,7 @@ def seed_vectors(points: DataFrame, k: int, seed: int, features: str = "features
     keys are drawn, so every distinct vector has the same chance. Fewer than k
     distinct vectors is an error.
     """
-    keyed = points.select(features).distinct().withColumn("_key", _vector_key(features, seed))
-    found = _first(keyed, ["_key", features], k, features)
+    found = _first(points, _vector_key(features, seed), k, features)
     if len(found) < k:
         raise ValueError(f"only {len(found)} distinct vectors, fewer than k = {k}")
     return found
@@ -113,10 +139,9 @@ def seed_vectors(points: DataFrame, k: int, seed: int, features: str = "features
 
 def first_distinct_vectors(points: DataFrame, k: int, id_col: str, features: str = "features") -> list[list[float]]:
     """The first k distinct vectors met in ascending id order."""
-    grouped = points.groupBy(features).agg(F.min(id_col).alias("_first"))
-    return _first(grouped, ["_first", features], k, features)
+    return _first(points, F.col(id_col), k, features)
 
 
 def smallest_distinct_vectors(points: DataFrame, k: int, features: str = "features") -> list[list[float]]:
     """The k smallest distinct vectors, compared element by element."""
-    return _first(points.select(features).distinct(), [features], k, features)
+    return _first(points, F.lit(0), k, features)

@@ -99,21 +99,23 @@ def dedupe_user_actions(spark: SparkSession, base: str) -> DataFrame:
     return dedupe_actions(read_table(spark, base, "user_actions"))
 
 
-def activity_features(actions: DataFrame) -> DataFrame:
+def activity_features(actions: DataFrame, *periods: str) -> DataFrame:
     """(user_id, features): counts of the eight action types per user.
 
+    ``periods`` names columns of ``actions`` to count apart, such as a month.
+
     Types are trimmed and lower-cased; unknown types and rows without a user
     or type are ignored. Events are deduplicated on action_id (uniformly
     spread), then counted per user with a partial aggregate, so a hot account
     is reduced on every partition before its rows move.
     """
     kind = F.lower(F.regexp_replace(F.col("action_type"), r"^\s+|\s+$", ""))
-    unique = dedupe_actions(actions.select("action_id", "user_id", "action_type"))
-    counted = unique.select("user_id", kind.alias("kind")).where(
+    unique = dedupe_actions(actions.select("action_id", "user_id", "action_type", *periods))
+    counted = unique.select("user_id", *periods, kind.alias("kind")).where(
         F.col("user_id").isNotNull() & F.col("kind").isin(*ACTION_TYPES)
     )
     counts = [F.sum(F.when(F.col("kind") == t, 1.0).otherwise(0.0)) for t in ACTION_TYPES]
-    return counted.groupBy("user_id").agg(F.array(*counts).alias("features"))
+    return counted.groupBy("user_id", *periods).agg(F.array(*counts).alias("features"))
 
 
 def user_activity_features(spark: SparkSession, base: str) -> DataFrame:
@@ -238,13 +240,18 @@ def segment_profiles(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def export_user_stats_csv(spark: SparkSession, base: str) -> DataFrame:
-    """Write current counters as headed CSV export files; read back the data lines."""
+def write_user_export(spark: SparkSession, base: str, out: str) -> None:
+    """Write the counters of current users as text files with a header each."""
     users = latest_user_stats(spark, base).where(complete_counters())
-    out = os.path.join(fresh_dir(spark, "export_user_stats_csv"), "export")
     users.select(*[F.col(c).cast("long").alias(c) for c in STAT_FIELDS]).write.mode("errorifexists").option(
         "header", True
     ).csv(out)
+
+
+def export_user_stats_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Write current counters as headed CSV export files; read back the data lines."""
+    out = os.path.join(fresh_dir(spark, "export_user_stats_csv"), "export")
+    write_user_export(spark, base, out)
     return drop_header_lines(spark.read.text(out)).select("value")
 
 

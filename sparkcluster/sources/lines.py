@@ -36,8 +36,8 @@ LINE_COLUMNS = ("line_id", "file_name", "line_no", "value")
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read delimited text files as raw lines (``value STRING``), unparsed."""
-    return spark.read.text(path)
+    """The lines of text files as they are: ``value``, and the ``file_name`` of each."""
+    return spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file_name"))
 
 
 def scan_stat_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -147,14 +147,13 @@ def parse_lines_strict(
     """Like ``parse_lines`` but any invalid non-header line fails the job.
 
     The check sits in a filter, so no projection or pruning can drop it; the
-    error names the file and line number of an offending line.
+    error names the file of an offending line, and its number where ``lines`` has one.
     """
     judged = _with_rules(lines.where(~is_header(prefix)), prefix, dim, sep)
     message = F.concat(
         F.lit("invalid export line "),
         F.coalesce(F.col("file_name"), F.lit("?")),
-        F.lit(":"),
-        F.coalesce(F.col("line_no").cast("string"), F.lit("?")),
+        F.concat(F.lit(":"), F.coalesce(F.col("line_no").cast("string"), F.lit("?"))) if "line_no" in lines.columns else F.lit(""),
         F.lit(" ("),
         F.col("reason"),
         F.lit(")"),

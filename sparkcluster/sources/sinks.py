@@ -18,6 +18,7 @@ import datetime
 import os
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,7 +36,25 @@ def run_stamp(now: datetime.datetime | None = None) -> str:
 
 
 def claim_run(spark: SparkSession, root: str, run_id: str) -> str:
-    """The run folder ``<root>/<run_id>``, refusing one that exists."""
+    """Take the run folder ``<root>/<run_id>``, refusing one that exists.
+
+    A marker file that only one run can create decides between two runs that
+    start together.
+    """
+    run_dir = refuse_existing(spark, root, run_id)
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(run_dir, "_claimed")
+    try:
+        marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, False).close()
+    except Py4JJavaError as error:
+        if "AlreadyExists" in error.java_exception.getClass().getName():
+            raise RunExists(f"run folder {run_dir} already exists") from error
+        raise
+    return run_dir
+
+
+def refuse_existing(spark: SparkSession, root: str, run_id: str) -> str:
+    """The path of a run folder that doesn't exist yet."""
     run_dir = os.path.join(root, run_id)
     if path_exists(spark, run_dir):
         raise RunExists(f"run folder {run_dir} already exists")

@@ -22,7 +22,7 @@ def sq_dists(x, centres):
     return out
 
 
-def lloyd(x, init, max_iter=100, start=0, start_cost=None):
+def lloyd(x, init, max_iter=100, start=0, start_cost=None, eps=EPS):
     centres = [list(map(float, c)) for c in init]
     t, prev, history = start, start_cost, []
     while True:
@@ -33,6 +33,6 @@ def lloyd(x, init, max_iter=100, start=0, start_cost=None):
         delta = None if prev is None else abs(cost - prev)
         history.append((t, cost, delta))
         updated = [x[labels == j].mean(axis=0).tolist() if (labels == j).any() else c for j, c in enumerate(centres)]
-        if (delta is not None and delta <= EPS) or t >= max_iter:
+        if (delta is not None and delta <= eps) or t >= max_iter:
             return {"labels": labels, "previous": centres, "centroids": updated, "history": history}
         prev, centres = cost, updated
