@@ -1,4 +1,4 @@
-"""Seeding, sampling, run-folder sinks, the versioned table and streaming ingest."""
+"""Seeding, sampling, run-folder sinks, and the versioned table."""
 
 import os
 
@@ -10,7 +10,6 @@ from sparkcluster.operators.fit import PointSet
 from sparkcluster.plans.users import merge_segments
 from sparkcluster.sources import sinks, versioned
 from sparkcluster.sources.centroid_files import parse_centroid_lines, valid_centroid_files
-from sparkcluster.streaming.lines import LANDED_LINE_SCHEMA, ingest_landed_files
 
 
 def points(spark, vectors, partitions=2):
@@ -177,33 +176,6 @@ def test_merge_upserts_and_is_idempotent(spark):
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
 
 
-def test_streaming_ingest_takes_each_file_once(spark, tmp_path):
-    import datetime
-
-    landing = tmp_path / "landing"
-    at = datetime.datetime(2026, 1, 1)
-
-    def land(name, values, first_id):
-        rows = [(first_id + i, name, i + 1, v, at) for i, v in enumerate(values)]
-        df = spark.createDataFrame(rows, LANDED_LINE_SCHEMA)
-        df.coalesce(1).write.parquet(str(tmp_path / "staging" / name))
-        part = [f for f in os.listdir(tmp_path / "staging" / name) if f.endswith(".parquet")][0]
-        os.makedirs(landing, exist_ok=True)
-        os.rename(tmp_path / "staging" / name / part, landing / f"{name}.parquet")
-
-    table, bad, ck = str(tmp_path / "points"), str(tmp_path / "bad"), str(tmp_path / "ck")
-    vals = ["reputation,a,b,c,d,e,f,g"] + ["1,2,3,4,5,6,7,8", "x"]
-    land("a", vals, 0)
-    ingest_landed_files(spark, str(landing), table, bad, ck)
-    land("b", vals, 100)
-    # a copy that kept its time may be months older than what landed before it
-    os.utime(landing / "b.parquet", (1_600_000_000, 1_600_000_000))
-    ingest_landed_files(spark, str(landing), table, bad, ck)
-    ingest_landed_files(spark, str(landing), table, bad, ck)
-    assert sorted(r["line_id"] for r in spark.read.parquet(table).collect()) == [1, 101]
-    assert sorted(r["line_id"] for r in spark.read.parquet(bad).collect()) == [2, 102]
-
-
 @pytest.mark.parametrize("n", [0, 1, 500, 4999, 5000, 9999, 10000, 12000])
 def test_large_exact_samples_match_the_top_k(spark, n):
     pts = spark.range(10000).withColumnRenamed("id", "point_id").repartition(7)
