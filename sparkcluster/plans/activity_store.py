@@ -1,101 +1,68 @@
-"""Per-user activity vectors kept current by daily merges of the event log.
-
-The store holds two things under one folder:
-
-* ``features``: a versioned table (user_id, features), one committed version
-  per applied batch, tagged with the last loaded day it covers;
-* ``counted/through=<day>``: the action ids counted by that batch,
-  partitioned by the month of ``action_at``.
-
-``apply(actions, through_day)`` merges every loaded day after the last applied
-one, up to ``through_day``: one day when it runs daily, all pending days at
-once after an outage. Actions already counted by an earlier batch are skipped,
-counts are added element-wise to the current vectors, the batch's ids are
-recorded, and only then is the new version published.
-
-A redelivered event repeats its whole row, action time included, so an
-earlier copy can only sit in the same action month. The skip is therefore an
-anti-join on (action month, action_id) against only the recorded partitions
-of the months the batch touches: a daily merge reads the ids of the last
-month or two, not the whole history. Months rather than days keep the
-number of folders and small files per batch low. Re-running a day that is already covered changes nothing; a batch
-that stopped before publishing is simply redone, overwriting its own id
-folder.
+"""Per-user activity vectors kept current by the events of each loaded day.
+
+Every loaded day is a batch of its own: it counts the events that no earlier day
+brought. All pending days are taken by one job, whether that is yesterday or the
+year after an outage, and committed together:
+
+* ``counted``: the ids of the counted events, in folders by the month of the event;
+* ``deltas``: what each loaded day adds to each user, in folders by day;
+* ``features``: the vectors of all users after these days.
+
+A redelivered event repeats its whole row, event time included, so an earlier copy
+can only sit in the same month. Looking for it reads the recorded ids of the months
+that the new days touch, not the whole history. A day that is already covered
+changes nothing, and days that were not committed are simply taken again.
 """
 
 from __future__ import annotations
 
 import datetime
-import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkcluster.plans.users import ACTION_TYPES, activity_features
+from sparkcluster.plans.users import ACTION_TYPES, count_actions
 from sparkcluster.session import fresh_dir
-from sparkcluster.sources import versioned
+from sparkcluster.sources.batches import BatchTable
 from sparkcluster.sources.tables import read_table
 
-
-# Stands in for the action month of an event without an action time.
 NO_ACTION_MONTH = datetime.date(1970, 1, 1)
+"""Stands in for the month of an event without a time."""
 
+COUNTED = "action_id long, action_month date"
+DELTAS = "user_id long, features array<double>, loaded_day date"
+FEATURES = "user_id long, features array<double>"
 
-def _zeros() -> F.Column:
-    return F.array(*[F.lit(0.0) for _ in ACTION_TYPES])
+
+def added(vectors: DataFrame) -> DataFrame:
+    """(user_id, features): all vectors of a user added up."""
+    sums = [F.sum(F.col("features")[i]) for i in range(len(ACTION_TYPES))]
+    return vectors.groupBy("user_id").agg(F.array(*sums).alias("features"))
 
 
 class ActivityFeatureStore:
-    """A features table plus the ids it has counted, under ``root``."""
+    """The activity vectors under ``root``, and the events that they count."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.features_root = os.path.join(root, "features")
-        self.counted_root = os.path.join(root, "counted")
+        self.table = BatchTable(spark, root)
 
     def applied_through(self) -> datetime.date | None:
-        """The last loaded day covered by the current version."""
-        cur = versioned.current_version(self.spark, self.features_root)
-        if cur is None:
-            return None
-        return datetime.date.fromisoformat(cur[1].removeprefix("through-"))
+        """The last loaded day that is covered."""
+        return max((datetime.date.fromordinal(n) for n in self.table.committed()), default=None)
 
     def current(self) -> DataFrame:
         """The current (user_id, features) table."""
-        if self.applied_through() is None:
-            return self.spark.createDataFrame([], "user_id BIGINT, features ARRAY<DOUBLE>")
-        return versioned.read_current(self.spark, self.features_root)
-
-    def _counted_before(self, last: datetime.date | None, months: list[datetime.date]) -> DataFrame | None:
-        """Recorded (action_month, action_id) of batches up to ``last``, in ``months`` only."""
-        if last is None or not months:
-            return None
-        folders = [
-            os.path.join(self.counted_root, f"through={d}")
-            for d in self._recorded_batches()
-            if d <= last
-        ]
-        if not folders:
-            return None
-        ids = self.spark.read.option("basePath", self.counted_root).parquet(*folders)
-        ids = ids.select(F.col("action_month").cast("date").alias("action_month"), "action_id")
-        return ids.where(F.col("action_month").isin(*months))
-
-    def _recorded_batches(self) -> list[datetime.date]:
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.counted_root)
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(root):
-            return []
-        out = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("through=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(datetime.date.fromisoformat(name.removeprefix("through=")))
-        return sorted(out)
+        last = self.table.read_last("features")
+        return self.spark.createDataFrame([], FEATURES) if last is None else last
+
+    def daily(self) -> DataFrame:
+        """(user_id, features, loaded_day): what each loaded day added."""
+        return self.table.read("deltas", DELTAS)
 
     def apply(self, actions: DataFrame, through_day: datetime.date) -> bool:
-        """Merge the loaded days after the last applied one, up to ``through_day``.
+        """Count every loaded day after the last covered one, up to ``through_day``.
 
         Returns False when those days are already covered (nothing changes).
         """
@@ -103,54 +70,46 @@ class ActivityFeatureStore:
         if last is not None and through_day <= last:
             return False
         day = F.to_date("loaded_at")
-        batch = actions.where(day <= F.lit(through_day))
+        pending = actions.where(day <= F.lit(through_day))
         if last is not None:
-            batch = batch.where(day > F.lit(last))
-        action_month = F.coalesce(F.trunc(F.to_date("action_at"), "month"), F.lit(NO_ACTION_MONTH))
-        batch = batch.select("action_id", "user_id", "action_type", action_month.alias("action_month"))
-        batch = batch.dropDuplicates(["action_id"])
+            pending = pending.where(day > F.lit(last))
+        month = F.coalesce(F.trunc(F.to_date("action_at"), "month"), F.lit(NO_ACTION_MONTH))
+        events = pending.select("action_id", "user_id", "action_type", month.alias("action_month"), day.alias("loaded_day"))
+        # an event belongs to the first day that brought it
+        same = [F.any_value(c).alias(c) for c in ("user_id", "action_type")]
+        new = events.groupBy("action_id", "action_month").agg(F.min("loaded_day").alias("loaded_day"), *same)
         if last is not None:
-            months = [r["action_month"] for r in batch.select("action_month").distinct().collect()]
-            earlier = self._counted_before(last, months)
-            if earlier is not None:
-                batch = batch.join(earlier, ["action_month", "action_id"], "left_anti")
-        ids_path = os.path.join(self.counted_root, f"through={through_day}")
-        # Range-partitioned on (month, id): each task writes one or two month
-        # folders, and a month holding most of the batch is split over many tasks.
-        ids = batch.select("action_month", "action_id").repartitionByRange("action_month", "action_id")
-        ids.write.partitionBy("action_month").mode("overwrite").parquet(ids_path)
-        new = activity_features(batch).withColumnRenamed("features", "added")
-        merged = self.current().join(new, "user_id", "full_outer").select(
-            "user_id",
-            F.zip_with(
-                F.coalesce(F.col("features"), _zeros()), F.coalesce(F.col("added"), _zeros()), lambda a, b: a + b
-            ).alias("features"),
-        )
-        versioned.publish(self.spark, self.features_root, merged, f"through-{through_day}")
+            months = [r["action_month"] for r in events.select("action_month").distinct().collect()]
+            earlier = self.table.read("counted", COUNTED).where(F.col("action_month").isin(*months))
+            new = new.join(earlier, ["action_month", "action_id"], "left_anti")
+        new = new.persist(StorageLevel.MEMORY_AND_DISK)
+        deltas = count_actions(new, "loaded_day").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            # ranges put one or two folders into each task, and spread a large one over many
+            self.table.commit(
+                through_day.toordinal(),
+                {
+                    "counted": new.select("action_id", "action_month").repartitionByRange("action_month", "action_id"),
+                    "deltas": deltas.repartitionByRange("loaded_day", "user_id"),
+                    "features": added(self.current().unionByName(deltas.select("user_id", "features"))),
+                },
+                {"counted": "action_month", "deltas": "loaded_day"},
+            )
+        finally:
+            deltas.unpersist()
+            new.unpersist()
         return True
 
 
-def loaded_days(actions: DataFrame) -> list[datetime.date]:
-    """Distinct calendar days of loaded_at, ascending (one row per day)."""
-    return [r["d"] for r in actions.select(F.to_date("loaded_at").alias("d")).distinct().orderBy("d").collect()]
-
-
-def upsert_user_activity_features(spark: SparkSession, base: str, daily_tail: int = 5) -> DataFrame:
-    """Replay the event log into a fresh store and return the final vectors.
+def upsert_user_activity_features(spark: SparkSession, base: str) -> DataFrame:
+    """Count all loaded days of the event log in a fresh store; return the final vectors.
 
-    All days but the last ``daily_tail`` arrive as one catch-up batch, as
-    after an outage; the remaining days are merged one at a time, and the
-    last day is then merged again, which must change nothing.
+    The last day is offered once more, which must change nothing.
     """
     actions = read_table(spark, base, "user_actions", "action_id", "user_id", "action_type", "action_at", "loaded_at")
-    days = loaded_days(actions)
     store = ActivityFeatureStore(spark, fresh_dir(spark, "activity_features"))
-    if not days:
-        return store.current()
-    head, tail = days[:-daily_tail], days[-daily_tail:]
-    if head:
-        store.apply(actions, head[-1])
-    for d in tail:
-        store.apply(actions, d)
-    store.apply(actions, days[-1])
+    last = actions.agg(F.max(F.to_date("loaded_at"))).first()[0]
+    if last is not None:
+        store.apply(actions, last)
+        store.apply(actions, last)
     return store.current()

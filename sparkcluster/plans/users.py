@@ -99,18 +99,14 @@ def dedupe_user_actions(spark: SparkSession, base: str) -> DataFrame:
     return dedupe_actions(read_table(spark, base, "user_actions"))
 
 
-def activity_features(actions: DataFrame, *periods: str) -> DataFrame:
-    """(user_id, features): counts of the eight action types per user.
-
-    ``periods`` names columns of ``actions`` to count apart, such as a month.
+def count_actions(unique: DataFrame, *periods: str) -> DataFrame:
+    """(user_id, features): counts of the eight action types per user, from one row per event.
 
-    Types are trimmed and lower-cased; unknown types and rows without a user
-    or type are ignored. Events are deduplicated on action_id (uniformly
-    spread), then counted per user with a partial aggregate, so a hot account
-    is reduced on every partition before its rows move.
+    Types are trimmed and lower-cased; unknown types and rows without a user or
+    type are ignored. ``periods`` names columns to count apart, such as a month.
+    A partial aggregate reduces a hot account before its rows move.
     """
     kind = F.lower(F.regexp_replace(F.col("action_type"), r"^\s+|\s+$", ""))
-    unique = dedupe_actions(actions.select("action_id", "user_id", "action_type", *periods))
     counted = unique.select("user_id", *periods, kind.alias("kind")).where(
         F.col("user_id").isNotNull() & F.col("kind").isin(*ACTION_TYPES)
     )
@@ -118,6 +114,11 @@ def activity_features(actions: DataFrame, *periods: str) -> DataFrame:
     return counted.groupBy("user_id", *periods).agg(F.array(*counts).alias("features"))
 
 
+def activity_features(actions: DataFrame, *periods: str) -> DataFrame:
+    """The counts of an event log in which events may be repeated."""
+    return count_actions(dedupe_actions(actions.select("action_id", "user_id", "action_type", *periods)), *periods)
+
+
 def user_activity_features(spark: SparkSession, base: str) -> DataFrame:
     """One activity vector per user over the whole event log."""
     return activity_features(read_table(spark, base, "user_actions", "action_id", "user_id", "action_type"))

@@ -1,21 +1,21 @@
 """A table that grows by whole batches, each with all of its parts or none.
 
-A batch writes its parts (points, rejected lines, finished files) into a folder of
-its own and then creates a marker. Readers take only marked folders, so a batch
-that stopped half-way is never seen, and one that is offered again is skipped.
+A batch writes its parts (points, rejected lines, finished files) into folders of
+its own, ``<part>/batch=<number>+<attempt>``, and then creates a file of that name
+under ``committed``. Readers take only committed folders, so a batch that stopped
+half-way is never seen, and one that is offered again is skipped.
 """
 
 from __future__ import annotations
 
 import os
-import re
 import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-_BATCH = re.compile(r"^batch=(\d+)\+[0-9a-f]+$")
-_MARKER = "_COMMITTED"
+COMMITTED = "committed"
 
 
 class BatchTable:
@@ -30,28 +30,34 @@ class BatchTable:
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
 
     def committed(self) -> dict[int, str]:
-        """The folder of each committed batch, by number."""
-        fs, root = self._path()
-        if not fs.exists(root):
-            return {}
-        names = sorted(status.getPath().getName() for status in fs.listStatus(root))
-        found = {int(m[1]): n for n in names if (m := _BATCH.match(n)) and fs.exists(self._path(n, _MARKER)[1])}
-        return {number: os.path.join(self.root, name) for number, name in sorted(found.items())}
-
-    def commit(self, number: int, parts: Mapping[str, DataFrame]) -> None:
-        """Write all ``parts`` of a batch and make them visible together."""
+        """The folder name of each committed batch, by number, oldest first."""
+        fs, marks = self._path(COMMITTED)
+        names = sorted(status.getPath().getName() for status in fs.listStatus(marks)) if fs.exists(marks) else []
+        return {int(name.removeprefix("batch=").split("+")[0]): name for name in names}
+
+    def commit(self, number: int, parts: Mapping[str, DataFrame], folders_by: Mapping[str, str] | None = None) -> None:
+        """Write all ``parts`` of a batch and make them visible together.
+
+        ``folders_by`` names a column to split a part into folders by.
+        """
         name = f"batch={number:012d}+{uuid.uuid4().hex}"
         for part, rows in parts.items():
-            rows.write.parquet(os.path.join(self.root, name, part))
-        fs, marker = self._path(name, _MARKER)
-        fs.create(marker, False).close()
+            column = (folders_by or {}).get(part)
+            writer = rows.write.partitionBy(column) if column else rows.write
+            writer.parquet(os.path.join(self.root, part, name))
+        fs, mark = self._path(COMMITTED, name)
+        fs.create(mark, False).close()
 
     def read(self, part: str, schema: str) -> DataFrame:
         """The rows of one part over all committed batches."""
-        folders = [os.path.join(path, part) for path in self.committed().values()]
-        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+        names = self.committed().values()
+        if not names:
+            return self.spark.createDataFrame([], schema)
+        base = os.path.join(self.root, part)
+        rows = self.spark.read.schema(schema).option("basePath", base).parquet(*[os.path.join(base, name) for name in names])
+        return rows.select(*T.StructType.fromDDL(schema).names)
 
     def read_last(self, part: str) -> DataFrame | None:
         """One part of the newest batch, or None before the first."""
-        folders = list(self.committed().values())
-        return self.spark.read.parquet(os.path.join(folders[-1], part)) if folders else None
+        names = list(self.committed().values())
+        return self.spark.read.parquet(os.path.join(self.root, part, names[-1])) if names else None

@@ -2,8 +2,8 @@
 
 import datetime
 
-from sparkcluster.plans.activity_store import ActivityFeatureStore
-from sparkcluster.plans.users import activity_features
+from sparkcluster.plans.activity_store import ActivityFeatureStore, upsert_user_activity_features
+from sparkcluster.plans.users import activity_features, user_activity_features
 
 
 def actions(spark):
@@ -49,3 +49,14 @@ def test_catch_up_batch_equals_daily_batches(spark, tmp_path):
     for d in (1, 2, 3):
         b.apply(df, datetime.date(2026, 1, d))
     assert table(a.current()) == table(b.current())
+
+    def by_day(store):
+        return sorted((r["loaded_day"], r["user_id"], tuple(r["features"])) for r in store.daily().collect())
+
+    # a catch-up counts each day apart, and a redelivered event on its first day
+    assert by_day(a) == by_day(b)
+    assert [(d.day, user) for d, user, _ in by_day(a)] == [(1, 10), (2, 11), (3, -1)]
+
+
+def test_whole_log_equals_one_count(spark, sf001):
+    assert table(upsert_user_activity_features(spark, sf001)) == table(user_activity_features(spark, sf001))
