@@ -22,8 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkcluster.llm.storage import stored
-from sparkcluster.llm.token_files import slices
+from sparkcluster.llm.storage import slices, stored
 from sparkcluster.sources.tables import read_table
 
 LEAST = 100
@@ -48,6 +47,9 @@ BURST = 4096
 HELD = 500_000
 """Phrases a task's trie holds before it gives some away."""
 
+COUNTED_BYTES = 1 << 24
+"""Text counted at once, before its phrases go into the trie."""
+
 HEAVY_SHARE = 1000
 """A first word with over one in so many words is heavy: its phrases are merged apart, not in one partition."""
 
@@ -229,7 +231,7 @@ class PhraseTrie:
 def by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]]:
     """The words of each language in batches of (lang, text), some texts at a time."""
     for whole in batches:
-        for batch in slices(whole, 1):
+        for batch in slices(whole, 1, COUNTED_BYTES):
             for lang in batch.column(0).unique():
                 own = batch.filter(pc.equal(batch.column(0), lang)).column(1)
                 yield lang.as_py(), Words(own)

@@ -74,6 +74,21 @@ def numbered(rows: DataFrame, group: str, order: list[str], size: str, name: str
     return placed.join(starts, [group, "bucket"]).withColumn(name, F.col("start") + F.col("inside")).drop("start", "inside", "bucket")
 
 
+def block_start(n: Column, size: Column, blocks: Column) -> Column:
+    """Where block ``n`` begins in a stream of ``size`` words: the first ones have a word more.
+
+    No product exceeds ``size``, so the longest streams stay within a long.
+    """
+    return n * F.call_function("div", size, blocks) + F.least(n, size % blocks)
+
+
+def block_of(at: Column, size: Column, blocks: Column) -> Column:
+    """The block that holds word ``at``."""
+    short, longer = F.greatest(F.call_function("div", size, blocks), F.lit(1)), size % blocks
+    past = at - longer * (short + 1)
+    return F.when(past < 0, F.call_function("div", at, short + 1)).otherwise(longer + F.call_function("div", past, short))
+
+
 def schedule(spark: SparkSession, slots: list[int]) -> DataFrame:
     """(slot, number, rank): which source fills each slot, and for which time.
 
@@ -140,20 +155,16 @@ def mix(docs: DataFrame, block: int = BLOCK_WORDS, share: float = TOTAL_SHARE, w
     known = rows.join(plan, rows["source"].eqNullSafe(plan["source"])).drop("source").withColumn("row", F.xxhash64("key", "copy", "doc_id"))
     placed = numbered(known.withColumn("bucket", F.pmod("key", F.lit(BUCKETS))), "number", ["row"], "size", "at")
 
-    def edge(n: Column) -> Column:
-        """Where block ``n`` begins in its source's stream: blocks differ by one word at most."""
-        return F.floor(n * F.col("source_size") / F.col("blocks")).cast("long")
-
-    first = F.floor(F.col("at") * F.col("blocks") / F.col("source_size")).cast("long")
-    last = F.floor((F.col("at") + F.col("size") - 1) * F.col("blocks") / F.col("source_size")).cast("long")
-    parts = placed.where("size > 0").withColumn("block", F.explode(F.sequence(F.greatest(first - 1, F.lit(0)), F.least(last + 1, F.col("blocks") - 1))))
+    stream = F.col("source_size"), F.col("blocks")
+    first, last = block_of(F.col("at"), *stream), block_of(F.col("at") + F.col("size") - 1, *stream)
+    parts = placed.where("size > 0").withColumn("block", F.explode(F.sequence(first, last)))
     turns = schedule(spark, slots).join(F.broadcast(plan.select("number", "blocks", "target")), "number")
     turns = turns.select("slot", "number", (F.col("rank") % F.col("blocks")).alias("block"), F.floor(F.col("rank") / F.col("blocks")).alias("pass"), F.col("target").alias("wanted"))
     # the last slot of a source ends where its target is reached
-    ends = F.least(edge(F.col("block") + 1), F.round(F.col("wanted")).cast("long") - F.col("pass") * F.col("source_size"))
+    ends = F.least(block_start(F.col("block") + 1, *stream), F.round(F.col("wanted")).cast("long") - F.col("pass") * F.col("source_size"))
     pieces = (
         parts.join(turns, ["number", "block"])
-        .select("slot", "pass", "key", "row", "doc_id", "size", F.greatest(edge(F.col("block")) - F.col("at"), F.lit(0)).alias("first"), F.least(ends - F.col("at"), "size").alias("last"))
+        .select("slot", "pass", "key", "row", "doc_id", "size", F.greatest(block_start(F.col("block"), *stream) - F.col("at"), F.lit(0)).alias("first"), F.least(ends - F.col("at"), "size").alias("last"))
         .where("first < last")
     )
     return pieces, placed.select("row", "doc_id", "size", "source_size", "target")

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sparkcluster.llm.mixing import numbered
-from sparkcluster.llm.storage import stored
+from sparkcluster.llm.storage import slices, stored
 from sparkcluster.session import fresh_dir
 from sparkcluster.sources.tables import read_table
 
@@ -48,9 +48,6 @@ BLOCK_IDS = 4096
 FILE_IDS = 1 << 22
 """A file ends with the document that reaches this many ids."""
 
-TEXT_BYTES = 1 << 22
-"""Text encoded at once; a longer one is encoded alone."""
-
 MOST_WORDS = 1 << 18
 """Words whose ids an encoder remembers."""
 
@@ -234,17 +231,6 @@ def encoder(vocabulary: bytes, by_word: bool) -> Encoder:
     return Encoder(vocabulary, by_word)
 
 
-def slices(batch: pa.RecordBatch, column: int, most: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:
-    """Parts of ``batch`` with at most ``most`` bytes in ``column``, or one row."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-    at = 0
-    while at < batch.num_rows:
-        before = ends[at - 1] if at else 0
-        to = max(at + 1, int(np.searchsorted(ends, before + most, side="right")))
-        yield batch.slice(at, to - at)
-        at = to
-
-
 def write_token_files(docs: DataFrame, path: str, vocabulary: bytes, end_id: int = END_ID, by_word: bool = True) -> None:
     """Write the ids of all texts, each closed by ``end_id``, into the new folder ``path``.
 

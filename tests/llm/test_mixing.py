@@ -4,7 +4,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from sparkcluster.llm.mixing import mix, mixed_documents, schedule, targets
+from sparkcluster.llm.mixing import block_of, block_start, mix, mixed_documents, schedule, targets
 
 
 def made_up_documents(spark):
@@ -59,3 +59,16 @@ def test_mixed_rows_hold_the_words_taken(spark):
     assert math.isclose(sum(len(r.text.split()) for r in rows), 1.5 * words, rel_tol=1e-3)
     assert sum(r.text == "same row twice " for r in rows) in range(9, 19)
     assert mixed_documents(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize(("size", "blocks"), [(1, 1), (10, 3), (9, 3), (4097, 2), (10**13 + 7, 4_882_812_500)])
+def test_blocks_cover_a_stream_of_any_length(spark, size, blocks):
+    some = sorted({n for n in (0, 1, 2, blocks // 2, size % blocks, size % blocks - 1, blocks - 1) if 0 <= n < blocks})
+    n, stream = F.col("n"), (F.lit(size).cast("long"), F.lit(blocks).cast("long"))
+    begin, end = block_start(n, *stream), block_start(n + 1, *stream)
+    rows = spark.createDataFrame([(i,) for i in some], "n long").select("n", begin.alias("begin"), end.alias("end"), block_of(begin, *stream).alias("first"), block_of(end - 1, *stream).alias("last")).collect()
+    for r in rows:
+        assert r.first == r.last == r.n
+        assert r.end - r.begin in (size // blocks, size // blocks + 1)
+        assert r.begin == r.n * (size // blocks) + min(r.n, size % blocks)
+    assert rows[-1].end == size
