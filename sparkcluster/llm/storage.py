@@ -15,14 +15,14 @@ TEXT_BYTES = 1 << 22
 """Text that a task works on at once; a longer one is taken alone."""
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to a new Parquet folder and read it back.
 
     Later reads start from the files, so a lost executor costs a re-read of
     its share and no plan grows from one iteration to the next.
     """
     path = fresh_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -271,7 +271,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: bytes, end_id: int
 
     text = F.col("text").cast("string")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("tie"), text.alias("text"))
-    ids = stored(rows.mapInArrow(encoded, "doc_id long, tie long, n long, ids binary"), "token_ids")
+    ids = stored(rows.mapInArrow(encoded, "doc_id long, tie long, n long, ids binary"), "token_ids", "zstd")
     parts = 1 + (ids.agg(F.sum("n")).first()[0] or 0) // FILE_IDS
     ordered = ids.repartitionByRange(parts, "doc_id", "tie").sortWithinPartitions("doc_id", "tie").select("doc_id", "ids")
     # the text writer passes bytes on as they are, and adds a line end after them
