@@ -99,6 +99,11 @@ def dedupe_user_actions(spark: SparkSession, base: str) -> DataFrame:
     return dedupe_actions(read_table(spark, base, "user_actions"))
 
 
+def action_kind() -> F.Column:
+    """The type of an event, trimmed and in lower case."""
+    return F.lower(F.regexp_replace(F.col("action_type"), r"^\s+|\s+$", ""))
+
+
 def count_actions(unique: DataFrame, *periods: str) -> DataFrame:
     """(user_id, features): counts of the eight action types per user, from one row per event.
 
@@ -106,8 +111,7 @@ def count_actions(unique: DataFrame, *periods: str) -> DataFrame:
     type are ignored. ``periods`` names columns to count apart, such as a month.
     A partial aggregate reduces a hot account before its rows move.
     """
-    kind = F.lower(F.regexp_replace(F.col("action_type"), r"^\s+|\s+$", ""))
-    counted = unique.select("user_id", *periods, kind.alias("kind")).where(
+    counted = unique.select("user_id", *periods, action_kind().alias("kind")).where(
         F.col("user_id").isNotNull() & F.col("kind").isin(*ACTION_TYPES)
     )
     counts = [F.sum(F.when(F.col("kind") == t, 1.0).otherwise(0.0)) for t in ACTION_TYPES]
@@ -256,12 +260,16 @@ def export_user_stats_csv(spark: SparkSession, base: str) -> DataFrame:
     return drop_header_lines(spark.read.text(out)).select("value")
 
 
-def assign_users_to_published_segments(spark: SparkSession, base: str) -> DataFrame:
-    """Score current users against the newest valid published centroid file."""
+def published_centres(spark: SparkSession, base: str) -> tuple[str, list[list[float]]]:
+    """The name and the centroids of the newest valid published file."""
     latest = latest_published(parse_published_centroids(spark, base)).collect()
     if not latest:
         raise ValueError("no valid published centroid file")
-    file_name = latest[0]["file_name"]
-    centres = [list(r["centroid"]) for r in sorted(latest, key=lambda r: r["cluster_id"])]
+    return latest[0]["file_name"], [list(r["centroid"]) for r in sorted(latest, key=lambda r: r["cluster_id"])]
+
+
+def assign_users_to_published_segments(spark: SparkSession, base: str) -> DataFrame:
+    """Score current users against the newest valid published centroid file."""
+    file_name, centres = published_centres(spark, base)
     scored = assign_nearest(user_points(spark, base), centres)
     return scored.select("user_id", "cluster_id", "sq_dist", F.lit(file_name).alias("file_name"))
