@@ -7,6 +7,7 @@ missing clusters, and a retried write may repeat rows.
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import types as T
 from sparkcluster.operators.centroids import centroids_from_rows
 from sparkcluster.operators.fit import PointSet
 from sparkcluster.plans.export_lines import points
-from sparkcluster.session import fresh_dir
+from sparkcluster.session import fresh_dir, path_exists
 from sparkcluster.sources.lines import STAT_DIM
 from sparkcluster.sources.tables import read_table
 
@@ -29,6 +30,7 @@ CHECKPOINT_SCHEMA = T.StructType(
         T.StructField("cluster_id", T.IntegerType(), False),
         T.StructField("centroid", T.ArrayType(T.DoubleType(), False), False),
         T.StructField("cost", T.DoubleType(), False),
+        T.StructField("saved_at", T.TimestampNTZType(), False),
     ]
 )
 
@@ -64,27 +66,30 @@ class CheckpointWriter:
         self.run_id = run_id
 
     def __call__(self, iteration: int, centroids: list[list[float]], cost: float) -> None:
-        rows = [(self.run_id, iteration, j, [float(x) for x in c], float(cost)) for j, c in enumerate(centroids)]
+        now = datetime.datetime.now(datetime.UTC).replace(tzinfo=None)
+        rows = [(self.run_id, iteration, j, [float(x) for x in c], float(cost), now) for j, c in enumerate(centroids)]
         self.spark.createDataFrame(rows, CHECKPOINT_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
 
 def resume_fit_from_checkpoint(
-    spark: SparkSession, base: str, run_id: str = "2026-12-02_0300", max_iter: int = 100
+    spark: SparkSession, base: str, run_id: str = "2026-12-02_0300", max_iter: int = 100, store: str | None = None
 ) -> DataFrame:
     """Continue a stopped run from its last complete iteration and finish it.
 
-    New iterations are saved under the same run id in a checkpoint table in
-    the session's work folder.
+    New iterations are saved under the same run id in the folder ``store``, and
+    those that an earlier call left there count as saved. Without it each call
+    saves into a folder of its own.
     """
-    saved = last_complete(
-        read_table(spark, base, "fit_checkpoints", *CHECKPOINT_COLUMNS).where(F.col("run_id") == run_id)
-    ).collect()
+    known = read_table(spark, base, "fit_checkpoints", *CHECKPOINT_COLUMNS)
+    if store and path_exists(spark, store):
+        known = known.unionByName(spark.read.schema(CHECKPOINT_SCHEMA).parquet(store).select(*CHECKPOINT_COLUMNS))
+    saved = last_complete(known.where(F.col("run_id") == run_id)).collect()
     if not saved:
         raise ValueError(f"run {run_id!r} has no complete iteration")
     last = saved[0]["iteration"]
     cost = saved[0]["cost"]
     init = centroids_from_rows([(r["cluster_id"], r["centroid"]) for r in saved], STAT_DIM)
-    sink = CheckpointWriter(spark, os.path.join(fresh_dir(spark, "resume_fit"), "fit_checkpoints"), run_id)
+    sink = CheckpointWriter(spark, store or os.path.join(fresh_dir(spark, "resume_fit"), "fit_checkpoints"), run_id)
     pts = PointSet(points(spark, base), STAT_DIM, id_col="point_id")
     result = pts.fit(init, 10.0, max_iter, start_iteration=last, start_cost=cost, on_iteration=sink).release()
     return result.centroids_df().select(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sparkcluster.operators.assign import assign_nearest
 from sparkcluster.operators.fit import FitResult, PointSet
 from sparkcluster.plans.export_lines import seeds
-from sparkcluster.session import fresh_dir, work_root
+from sparkcluster.session import fresh_dir
 from sparkcluster.sources import sinks, versioned
 from sparkcluster.sources.centroid_files import latest_published, parse_published_centroids
 from sparkcluster.sources.lines import STAT_DIM, drop_header_lines
@@ -174,11 +174,6 @@ def user_segment_rows(result: FitResult) -> DataFrame:
     return result.assignments().select("user_id", F.col("cluster_id").alias("segment"), "sq_dist")
 
 
-def segment_table_root(spark: SparkSession) -> str:
-    """Folder of the versioned segment table in the session's work folder."""
-    return os.path.join(work_root(spark), "tables", "user_segments")
-
-
 def ensure_segment_table(spark: SparkSession, base: str, root: str) -> None:
     """Start the versioned segment table from the input table, once."""
     if versioned.current_version(spark, root) is None:
@@ -197,15 +192,19 @@ def merge_run(spark: SparkSession, root: str, rows: DataFrame, run_id: str, at:
     return versioned.publish(spark, root, merged, f"run-{run_id}")
 
 
-def segment_latest_user_stats(spark: SparkSession, base: str) -> DataFrame:
-    """Cluster current users, write the run, merge segments; return the labels."""
+def segment_latest_user_stats(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """Cluster current users, write the run, merge segments; return the labels.
+
+    ``table`` is the folder of the versioned segment table that runs share. It
+    starts as a copy of ``user_segments``; without it the run keeps its own.
+    """
     pts, result = fit_user_segments(spark, base)
     run_dir = sinks.claim_run(spark, fresh_dir(spark, "segment_latest_user_stats"), NEW_RUN_ID)
     incomplete_users(spark, base).write.mode("errorifexists").parquet(os.path.join(run_dir, "quarantine"))
     sinks.write_centroids(result.centroids_df(), run_dir)
     sinks.write_cost_history(result.history_df(), run_dir)
     rows = user_segment_rows(result)
-    root = os.path.join(run_dir, "segment_table")
+    root = table or os.path.join(run_dir, "segment_table")
     ensure_segment_table(spark, base, root)
     merge_run(spark, root, rows, NEW_RUN_ID, NEW_RUN_AT)
     return rows

@@ -137,3 +137,16 @@ def test_resume_continues_from_the_last_complete_iteration(spark, base, data):
     assert close([list(r["centroid"]) for r in rows], want["centroids"])
     assert {r["last_iteration"] for r in rows} == {want["history"][-1][0]}
     assert close([rows[0]["final_cost"]], [want["history"][-1][1]])
+
+
+def test_resume_goes_on_from_what_an_earlier_resume_saved(spark, base, tmp_path):
+    store = str(tmp_path / "fit_checkpoints")
+    run = "2026-12-02_0300"
+    whole = checkpoints.resume_fit_from_checkpoint(spark, base).collect()
+    start = checkpoints.last_complete_checkpoint(spark, base).where(f"run_id = '{run}'").first()["iteration"]
+    # stopped after one more iteration, then taken up again
+    checkpoints.resume_fit_from_checkpoint(spark, base, run, max_iter=start + 1, store=store)
+    assert checkpoints.resume_fit_from_checkpoint(spark, base, run, store=store).collect() == whole
+    saved = spark.read.parquet(store)
+    assert saved.columns == spark.read.parquet(f"{base}/fit_checkpoints.parquet").columns
+    assert sorted({r.iteration for r in saved.collect()}) == list(range(start + 1, whole[0]["last_iteration"] + 1))

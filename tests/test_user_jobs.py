@@ -16,6 +16,7 @@ from brute_force import lloyd, sq_dists
 
 from sparkcluster.plans import users
 from sparkcluster.session import work_root
+from sparkcluster.sources import versioned
 from sparkcluster.sources.centroid_files import parse_published_centroids
 from sparkcluster.sources.tables import STAT_FIELDS
 
@@ -58,6 +59,15 @@ def test_segment_latest_user_stats(spark, base, complete, user_fit):
         assert rows[u]["sq_dist"] == pytest.approx(d[i, label], rel=1e-12, abs=1e-9)
 
 
+def test_runs_share_a_segment_table(spark, base, complete, tmp_path):
+    table = str(tmp_path / "user_segments")
+    for _ in range(2):
+        users.segment_latest_user_stats(spark, base, table)
+    merged = versioned.read_current(spark, table)
+    assert {r["user_id"] for r in merged.where(merged.run_id == users.NEW_RUN_ID).collect()} == set(complete[0])
+    assert merged.count() == merged.select("user_id").distinct().count()
+
+
 def test_merge_user_segments(spark, base, new_rows):
     current = {r["user_id"]: r for r in users.current_user_segments(spark, base).collect()}
     rows = users.merge_user_segments(spark, base).collect()
