@@ -32,43 +32,49 @@ SPELLINGS = (
     ("all rights reserved ", ""),
 )
 
-HOLDER = 200
-"""Most characters of one copyright notice."""
+NAME_PARTS = "and by of the or other others its de la van von der present contributors contributor authors author holders developers team project all rights reserved"
+"""Words that may stand in lower case among the names of a copyright notice."""
+
+CONDITIONS = "no not non noncommercial commercial only may must shall should is are be use uses used permission prohibited forbidden without unless except provided subject"
+"""Words that begin or state a condition: no name goes on through them."""
 
 
 def openings() -> list[str]:
-    """The first words of each known text in canonical form: a copyright notice ends before them."""
+    """The first words of each known text, in each spelling: a copyright notice ends before them."""
     found = {"everyone is permitted to"}
     for text in (t for own in LICENCES.values() for t in own):
-        words = " ".join(re.findall(r"[^\W_]+", text.lower())[:12]) + " "
-        for variant, form in SPELLINGS:
-            words = words.replace(variant, form)
-        found.add(" ".join(words.split()[:4]))
-    return sorted(found)
+        found.add(" ".join(re.findall(r"[^\W_]+", text.lower())[:4]))
+    return sorted(re.sub("licen[sc]e", "licen[sc]e", words) for words in found)
+
+
+def any_of(words: str) -> str:
+    return "(?:" + "|".join(words.split()) + ")"
 
 
 # a notice has the sign or a year; without them it must stand right before a licence
-_SIGNED = r"(?:copyright c|copyright \d{4}|c \d{4})\b"
-_OPENING = f"(?:{'|'.join(openings())})\\b"
-NOTICES = (
-    rf"\b(?:copyright )?{_SIGNED}.{{0,{HOLDER}}}?(?=\b(?:copyright )?{_SIGNED}|\b{_OPENING}|$)",
-    rf"\bcopyright .{{0,{HOLDER}}}?(?=\b{_OPENING})",
-)
+_SIGNED = r"(?i:copyright c|copyright \d{4}|c \d{4})\b"
+_OPENING = f"(?i:{'|'.join(openings())})\\b"
+_NAMES = rf"(?: (?!{_OPENING}|(?i:{any_of(CONDITIONS)})\b)(?:(?i:copyright|c|{any_of(NAME_PARTS)})\b|\p{{Ll}}*[\p{{Lu}}\p{{Lo}}\p{{N}}][\p{{L}}\p{{N}}]*+))*+"
+NOTICES = (rf"\b(?i:copyright )?{_SIGNED}{_NAMES}", rf"\b(?i:copyright)\b{_NAMES}(?= {_OPENING})")
 
 
 def canonical(text: Column) -> Column:
     """The words of a text in lower case and one spelling, without copyright notices; null as empty.
 
-    Notices are found by their words alone, so line breaks make no difference.
+    A notice goes on through years, addresses and names, which are words with a
+    capital, and ends before the first other word. Line breaks make no difference.
     """
-    text = F.lower(F.coalesce(text.cast("string"), F.lit("")))
+    text = F.coalesce(text.cast("string"), F.lit(""))
     for sign, words in SIGNS:
         text = F.replace(text, F.lit(sign), F.lit(words))
+    # an address counts as a name; lines may break at its hyphens
+    text = F.regexp_replace(text, r"<https?://(?:[^\s<>]|(?<=-)\s)++>|<?[\w.+-]++@[\w.-]++>?", " Address ")
     text = F.concat(F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
-    for variant, form in SPELLINGS:
-        text = F.replace(text, F.lit(variant), F.lit(form))
     for notice in NOTICES:
         text = F.regexp_replace(text, notice, "")
+    text = F.concat(F.trim(F.regexp_replace(F.lower(text), " +", " ")), F.lit(" "))
+    for variant, form in SPELLINGS:
+        text = F.replace(text, F.lit(variant), F.lit(form))
     return F.trim(text)
 
 

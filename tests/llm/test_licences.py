@@ -41,3 +41,16 @@ def test_only_notices_are_left_out(spark):
     # an invented condition after the notice
     text = "Copyright (c) 2031 Invented Holder\n" + LICENCES["MIT"][0] + "Copyright holders may end this permission at any time."
     assert find_licences(spark.createDataFrame([(1, text)], "doc_id long, text string"), known_digests(spark)).first().licence is None
+
+
+def test_many_holders_and_no_lost_conditions(spark):
+    mit = LICENCES["MIT"][0]
+    # invented holders and conditions
+    holders = "".join(f"Copyright (c) {2000 + i}-{2010 + i} Invented Holder{i} van Nowhere <h{i}@nowhere.example>\n" for i in range(14))
+    listed = "Copyright (c) 2031 " + ", ".join(f"Person{i} O. Nobody" for i in range(60)) + " and other contributors. All rights reserved.\n"
+    conditions = ["Commercial use is forbidden.", "Not For Commercial Use.", "NO COMMERCIAL USE.", "You may not sell it."]
+    texts = [holders + mit, listed + mit]
+    texts += [f"Copyright (c) 2031 Invented Holder. {c}\n{mit}" for c in conditions]
+    texts += [f"{mit}\nCopyright (c) 2031 Invented Holder. {c}" for c in conditions]
+    got = find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), known_digests(spark))
+    assert [r.licence for r in got.orderBy("doc_id").collect()] == ["MIT", "MIT"] + [None] * 8
