@@ -7,7 +7,7 @@ false hits cost time, never a wrong count.
 
 Each task counts in a trie of words with hash tables as leaves. A leaf that grows
 too large bursts into one for each next word. When the trie is full, its largest
-subtrees leave as sorted runs, and Spark merges all runs of a prefix.
+tables leave as sorted runs, and Spark merges all runs of a prefix.
 """
 
 from __future__ import annotations
@@ -47,6 +47,9 @@ BURST = 4096
 HELD = 500_000
 """Phrases a task's trie holds before it gives some away."""
 
+SPILLED = 100_000
+"""Phrases after which a run ends, about."""
+
 COUNTED_BYTES = 1 << 24
 """Text counted at once, before its phrases go into the trie."""
 
@@ -179,32 +182,34 @@ class PhraseTrie:
             else:
                 above[last] = burst
 
-    def _phrases(self, node: dict, before: bytes) -> Iterator[tuple[bytes, int]]:
-        for key, below in node.items():
-            if type(node) is Node:
-                yield from self._phrases(below, before + key)
-            else:
-                yield before + key, below
+    def _tables(self, above: Node | None, last: bytes, node: dict, before: bytes) -> Iterator[tuple[Node | None, bytes, dict, bytes]]:
+        """Each hash table in or below ``node``: the node above it, its key there, itself, and how its phrases begin."""
+        if type(node) is Node:
+            for key, below in node.items():
+                yield from self._tables(node, key, below, before + key)
+        else:
+            yield above, last, node, before
 
     def spill(self, most: int) -> Iterator[list[tuple[bytes, int]]]:
-        """Take out the largest subtrees, each as a whole, until at most ``most`` phrases stay."""
-        while self.size > most:
-            above, key, node, before = None, b"", self.root, b""
-            # the largest child, and below it again while it alone is more than has to go
-            while type(node) is Node:
-                above = node
-                sizes = {k: sum(1 for _ in self._phrases(below, b"")) for k, below in node.items()}
-                key = max(sizes, key=sizes.get)
-                node, before = above[key], before + key
-                if sizes[key] <= 2 * (self.size - most):
-                    break
-            run = list(self._phrases(node, before))
-            if above is None:
-                self.root = {}
-            else:
-                del above[key]
-            self.size -= len(run)
-            yield run
+        """Take out the largest hash tables, each as a whole, until at most ``most`` phrases stay.
+
+        The trie is walked once, however many tables leave.
+        """
+        if self.size <= most:
+            return
+        run: list[tuple[bytes, int]] = []
+        for above, last, table, before in sorted(self._tables(None, b"", self.root, b""), key=lambda t: len(t[2]), reverse=True):
+            run += [(before + rest, n) for rest, n in table.items()]
+            self.size -= len(table)
+            if above is not None:
+                del above[last]
+            if self.size <= most or len(run) >= SPILLED:
+                yield run
+                run = []
+            if self.size <= most:
+                break
+        if not self.size:
+            self.root = {}
 
     def as_run(self, phrases: list[tuple[bytes, int]], heavy: np.ndarray) -> pa.RecordBatch:
         """``phrases`` in the order of their text, with the prefix that each is merged under."""

@@ -77,6 +77,15 @@ def test_trie_counts_with_bursts_and_spills(monkeypatch):
     assert got == wanted
 
 
+def test_many_small_tables_leave_in_one_run(monkeypatch):
+    monkeypatch.setattr(module, "BURST", 4)
+    trie = PhraseTrie()
+    trie.add("en", [f"w{i}" for i in range(3000)], np.arange(3000)[:, None].repeat(2, axis=1), np.ones(3000, int))
+    (run,) = trie.spill(2000)
+    assert len(run) == 1000
+    assert trie.size == 2000
+
+
 def test_score_past_64_bits(spark, monkeypatch):
     rows = [("en", "", 0, 10**15), ("en", "a", 1, 3 * 10**14), ("en", "b", 1, 7 * 10**13), ("en", "a b", 2, 6 * 10**13)]
     monkeypatch.setattr(module, "phrase_counts", lambda *_: spark.createDataFrame(rows, "lang string, phrase string, words int, n long"))
