@@ -23,9 +23,11 @@ update; ``FitResult.assignments`` returns exactly those.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,6 +46,9 @@ from sparkcluster.session import ensure_checkpoint_dir, materialize
 
 IterationHook = Callable[[int, list[list[float]], float], None]
 
+BLOCK = 4096
+"""Most points that are labelled at once when several models are fitted together."""
+
 HISTORY_SCHEMA = T.StructType(
     [
         T.StructField("iteration", T.IntegerType(), False),
@@ -111,6 +116,7 @@ class PointSet:
             prepared = prepared.repartition(parallelism)
         self.df = materialize(prepared, durable=False)
         self.n = self.df.count()
+        self._blocks: DataFrame | None = None
 
     def features(self) -> Column:
         """The vector packed back into ``ARRAY<DOUBLE>``."""
@@ -185,32 +191,59 @@ class PointSet:
             outs += [f"{label} AS label_{m}", f"{best} AS dist_{m}"]
         return self.df.selectExpr(*keep, *dist_exprs).selectExpr(*keep, *outs)
 
+    def blocks(self) -> DataFrame:
+        """The points as matrices of up to ``BLOCK`` columns, a row for each dimension, kept for many passes."""
+        if self._blocks is None:
+
+            def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for whole in batches:
+                    for at in range(0, whole.num_rows, BLOCK):
+                        part = whole.slice(at, BLOCK)
+                        matrix = np.stack([c.to_numpy(zero_copy_only=False) for c in part.columns])
+                        yield pa.RecordBatch.from_arrays([pa.array([matrix.tobytes()], pa.binary())], ["points"])
+
+            self._blocks = materialize(self.df.select(*self.cols).mapInArrow(packed, "points binary"), durable=False)
+        return self._blocks
+
     def multi_cluster_stats(
         self, models: Sequence[Sequence[Sequence[float]]]
     ) -> list[list[tuple[int, float, list[float]]]]:
         """``cluster_stats`` for several centroid sets in one job.
 
-        One projection computes every model's distances, the next every
-        model's label; ``inline`` then gives each point one (model, label,
-        distance) row per model, and the partial aggregate on (model,
-        cluster_id) folds those rows before the shuffle. The points are read
-        once per iteration however many models are fitted.
+        Each task labels its blocks for every model and adds them up, so only
+        a row per model and cluster leaves it. The work is matrix arithmetic,
+        not expressions: those of many models make one method too long for the
+        JVM to compile, and it would interpret them for every point.
         """
-        dist_exprs = []
-        labels = []
-        for m, centres in enumerate(models):
-            names = [f"_m{m}_d{j}" for j in range(len(centres))]
-            dist_exprs += [f"{sq_dist_sql(self.cols, c)} AS {n}" for c, n in zip(centres, names)]
-            label, best = nearest_sql(names)
-            labels.append(f"named_struct('model', {m}, 'cluster_id', {label}, 'sq_dist', {best})")
-        dists = self.df.selectExpr(*self.cols, *dist_exprs)
-        rows = dists.selectExpr(*self.cols, f"inline(array({', '.join(labels)}))")
-        agg = rows.groupBy("model", "cluster_id").agg(
-            F.count(F.lit(1)).alias("n"), F.sum("sq_dist").alias("sse"), *[F.sum(c).alias(c) for c in self.cols]
-        )
-        out = [[(0, 0.0, [0.0] * self.d) for _ in centres] for centres in models]
+        sizes, d = [len(centres) for centres in models], self.d
+        # a centre that is not a number is nearest to no point
+        every = np.nan_to_num(np.array([c for centres in models for c in centres], float), nan=np.inf, posinf=np.inf, neginf=-np.inf)
+        firsts = np.cumsum([0, *sizes])
+
+        def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # n, sse and vector sum of each cluster
+            totals = np.zeros((len(every), 2 + d))
+            for block in (b for batch in batches for b in batch.column(0)):
+                points = np.frombuffer(block.as_buffer(), float).reshape(d, -1)
+                dists = np.zeros((len(every), points.shape[1]))
+                for x, c in zip(points, every.T, strict=True):
+                    diff = x - c[:, None]
+                    dists += diff * diff
+                for first, k in zip(firsts, sizes):
+                    own = dists[first : first + k]
+                    label = own.argmin(axis=0)
+                    weights = [None, np.take_along_axis(own, label[None], axis=0)[0], *points]
+                    totals[first : first + k] += np.stack([np.bincount(label, w, k) for w in weights], axis=1)
+            clusters = [(m, j) for m, k in enumerate(sizes) for j in range(k)]
+            columns = [*(pa.array(c, pa.int32()) for c in zip(*clusters)), *map(pa.array, totals.T)]
+            yield pa.RecordBatch.from_arrays(columns, ["model", "cluster_id", "n", "sse", *cols])
+
+        cols = self.cols
+        schema = ", ".join(["model int", "cluster_id int", *(f"`{c}` double" for c in ("n", "sse", *cols))])
+        agg = self.blocks().mapInArrow(added, schema).groupBy("model", "cluster_id").agg(*[F.sum(c).alias(c) for c in ("n", "sse", *cols)])
+        out = [[(0, 0.0, [0.0] * d) for _ in centres] for centres in models]
         for r in agg.collect():
-            out[r["model"]][r["cluster_id"]] = (int(r["n"]), float(r["sse"]), [float(r[c]) for c in self.cols])
+            out[r["model"]][r["cluster_id"]] = (int(r["n"]), float(r["sse"]), [float(r[c]) for c in cols])
         return out
 
     def fit(
@@ -244,10 +277,7 @@ class PointSet:
         results: dict[str, FitResult] = {}
         while states:
             names = list(states)
-            if sum(len(states[n].centres) for n in names) * self.d > UNROLL_LIMIT * 4:
-                all_stats = [self.cluster_stats(states[n].centres) for n in names]
-            else:
-                all_stats = self.multi_cluster_stats([states[n].centres for n in names])
+            all_stats = self.multi_cluster_stats([states[n].centres for n in names])
             for name, stats in zip(names, all_stats):
                 result = states[name].advance(stats)
                 if result is not None:
@@ -258,6 +288,9 @@ class PointSet:
     def close(self) -> None:
         """Release the cached points."""
         self.df.unpersist()
+        if self._blocks is not None:
+            self._blocks.unpersist()
+            self._blocks = None
 
 
 class _FitState:

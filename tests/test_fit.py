@@ -204,3 +204,15 @@ def test_joint_fits_equal_separate_fits(spark):
         assert joint[name].sizes == alone.sizes
         for x, y in zip(joint[name].centroids, alone.centroids):
             assert x == pytest.approx(y, rel=1e-12)
+
+
+def test_many_wide_models_share_each_pass(spark, monkeypatch):
+    d = 40
+    vecs = [[float((i * 7 + j * j) % 11) for j in range(d)] for i in range(60)]
+    pts = PointSet(points(spark, vecs, 3), d, "point_id")
+    inits = {str(k): vecs[:k] for k in range(2, 9)}
+    alone = pts.fit(inits["8"], epsilon=0.0, max_iter=5)
+    monkeypatch.setattr(PointSet, "cluster_stats", None)
+    joint = pts.fit_together(inits, epsilon=0.0, max_iter=5)["8"]
+    assert joint.sizes == alone.sizes
+    assert joint.final_cost == pytest.approx(alone.final_cost, rel=1e-12)
