@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkcluster.functions.vectors import UNROLL_LIMIT, array_dists_sql, element_cols, nearest_sql, sq_dist_unrolled
+from sparkcluster.functions.vectors import UNROLL_LIMIT, array_dists_sql, element_cols, nearest_sql, sq_dist_arrays, sq_dist_unrolled
 
 # The fixed search ceiling of the original job: a point whose squared distance
 # to every centroid is at least this value was labelled k + 1 there.
@@ -61,6 +61,22 @@ def assign_nearest(points: DataFrame, centres: Sequence[Sequence[float]], featur
     return dists.selectExpr(*keep, f"{label} AS cluster_id", f"{best} AS sq_dist")
 
 
+def assign_nearest_own(points: DataFrame, centres: str, k: int, d: int, features: str = "features") -> DataFrame:
+    """:func:`assign_nearest` where each row brings its own k centres, as the array of arrays ``centres``.
+
+    The centres are data, so that many sets of them share one pass and one generated plan.
+    """
+    keep = [f"`{c}`" for c in points.columns]
+    names = [f"_d{j}" for j in range(k)]
+    if k * d > UNROLL_LIMIT:
+        dists = [sq_dist_arrays(F.col(features), F.col(centres)[j]) for j in range(k)]
+    else:
+        diffs = [[f"(`{features}`[{i}] - `{centres}`[{j}][{i}])" for i in range(d)] for j in range(k)]
+        dists = [F.expr(" + ".join(f"{x} * {x}" for x in own)) for own in diffs]
+    label, best = nearest_sql(names)
+    return points.select("*", *[x.alias(n) for x, n in zip(dists, names)]).selectExpr(*keep, f"{label} AS cluster_id", f"{best} AS sq_dist")
+
+
 def label_points(scored: DataFrame) -> DataFrame:
     """Scored points re-keyed by cluster: the distance is dropped."""
     return scored.drop("sq_dist")

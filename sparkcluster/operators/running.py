@@ -12,10 +12,11 @@ import datetime
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkcluster.operators.assign import assign_nearest
+from sparkcluster.operators.assign import assign_nearest_own
 
 STATE = (
     "cluster_id int, centroid array<double>, points long, last_moved date, "
@@ -48,23 +49,59 @@ class RunningCentroid:
         return replace(self, open_day=day, open_points=self.open_points + points, open_sum=tuple(a + b for a, b in zip(before, total, strict=True)))
 
 
+Sums = dict[int, tuple[int, Sequence[float]]]
+"""Number and vector sum of the points that each centroid received on a day."""
+
+
+def sums_by_day(points: DataFrame, starts: dict[datetime.date, list[tuple[float, ...]]]) -> dict[datetime.date, Sums]:
+    """The sums of every day in ``starts``, whose points go to the centroids given there: one job."""
+    first = next(iter(starts.values()))
+    k, d = len(first), len(first[0])
+    rows = [(day, [list(c) for c in centres]) for day, centres in starts.items()]
+    table = points.sparkSession.createDataFrame(rows, "day date, _centres array<array<double>>")
+    scored = assign_nearest_own(points.join(F.broadcast(table), "day"), "_centres", k, d)
+    sums = scored.groupBy("day", "cluster_id").agg(F.count("*").alias("n"), *[F.sum(F.col("features")[i]).alias(f"s{i}") for i in range(d)])
+    out: dict[datetime.date, Sums] = {day: {} for day in starts}
+    for r in sums.collect():
+        out[r["day"]][r["cluster_id"]] = (r["n"], r[3:])
+    return out
+
+
+def replayed(model: list[RunningCentroid], sums: dict[datetime.date, Sums]) -> tuple[list[list[tuple[float, ...]]], list[RunningCentroid]]:
+    """The centroids that each day of ``sums`` starts from, and the model after the last."""
+    starts = []
+    for day, own in sums.items():
+        if model[0].open_day and day > model[0].open_day:
+            model = [c.closed() for c in model]
+        starts.append([c.centroid for c in model])
+        nothing = (0, (0.0,) * len(model[0].centroid))
+        model = [c.with_day(day, *own.get(j, nothing)) for j, c in enumerate(model)]
+    return starts, model
+
+
 def move_by_days(model: list[RunningCentroid], points: DataFrame) -> list[RunningCentroid]:
     """``model`` after the points (day, features), day by day.
 
-    Points of a day before the open one count on the open day. Each day is one
-    job that returns a row per centroid.
+    Points of a day before the open one count on the open day.
+
+    A day needs the centroids that the day before leaves, but not a job of its
+    own: all days are summed together from assumed centroids, which the sums
+    then correct. Days from the first wrong assumption on are summed again. Each
+    pass settles at least one day, and many once the centroids hardly move.
     """
-    dims = range(len(model[0].centroid))
-    for day in sorted(r["day"] for r in points.select("day").distinct().collect()):
-        open_day = model[0].open_day
-        if open_day and day > open_day:
-            model = [c.closed() for c in model]
-        scored = assign_nearest(points.where(F.col("day") == F.lit(day)), [c.centroid for c in model])
-        sums = scored.groupBy("cluster_id").agg(F.count("*").alias("n"), F.array(*[F.sum(F.col("features")[i]) for i in dims]).alias("total"))
-        own = {r["cluster_id"]: (r["n"], r["total"]) for r in sums.collect()}
-        at = max(day, open_day or day)
-        model = [c.with_day(at, *own.get(j, (0, (0.0,) * len(dims)))) for j, c in enumerate(model)]
-    return model
+    if model[0].open_day:
+        points = points.withColumn("day", F.greatest("day", F.lit(model[0].open_day)))
+    days = sorted(r["day"] for r in points.select("day").distinct().collect())
+    sums: dict[datetime.date, Sums] = {day: {} for day in days}
+    assumed, model_after = replayed(model, sums)
+    settled = 0
+    while settled < len(days):
+        sums |= sums_by_day(points, dict(zip(days[settled:], assumed[settled:], strict=True)))
+        found, model_after = replayed(model, sums)
+        # sums may be rounded in another order when they are taken again
+        wrong = (i for i in range(settled + 1, len(days)) if not np.allclose(found[i], assumed[i], rtol=1e-12, atol=0))
+        settled, assumed = next(wrong, len(days)), found
+    return model_after
 
 
 def as_rows(spark: SparkSession, model: list[RunningCentroid]) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from sparkcluster.operators import running
 from sparkcluster.operators.running import RunningCentroid, move_by_days
 from sparkcluster.sources.batches import BatchTable
 from sparkcluster.streaming import lines as stream
@@ -133,3 +134,20 @@ def test_points_of_a_past_day_count_on_the_open_one(spark):
     late = spark.createDataFrame([(day[0], [6.0])], "day date, features array<double>")
     (model,) = move_by_days(move_by_days([RunningCentroid((0.0,))], points), late)
     assert model.closed() == RunningCentroid((4.0,), 3, day[1])
+
+
+def test_many_days_move_centroids_in_few_passes(spark, monkeypatch):
+    """Four weeks take far fewer jobs than days, and end where single days would."""
+    rng = np.random.default_rng(8)
+    days = [(d, rng.integers(0, 90, (30, 2)).astype(float)) for d in range(1, 29)]
+    rows = [(datetime.date(2026, 1, d), v) for d, x in days for v in x.tolist()]
+    points = spark.createDataFrame(rows, "day date, features array<double>").cache()
+    passes = []
+    monkeypatch.setattr(running, "sums_by_day", lambda *a, own=running.sums_by_day: passes.append(len(a[1])) or own(*a))
+    start = [[0.0, 0.0], [60.0, 60.0], [90.0, 0.0]]
+    got = [c.closed() for c in move_by_days([RunningCentroid(tuple(c)) for c in start], points)]
+    centres, weights, moved = slow_steps(start, days)
+    assert np.allclose([c.centroid for c in got], centres)
+    assert [c.points for c in got] == weights.tolist()
+    assert [c.last_moved for c in got] == moved
+    assert len(passes) <= len(days) / 2
