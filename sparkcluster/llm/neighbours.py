@@ -1,21 +1,22 @@
 """Approximate nearest neighbours: a graph by NN-descent, searched greedily.
 
-Neighbours of a vector's neighbours are likely its own. Starting from the best
-matches within small cells, each round joins every vector to its neighbours in
-both directions, compares these with one another, and keeps what is better than
-before. A query walks the graph from a given node: it expands the best nodes it
-knows until their neighbours bring nothing better. The graph works on vectors
-rounded to a byte per component; results are scored on the original ones.
+Neighbours of a vector's neighbours are likely its own. Vectors lie in cells of
+similar ones. Starting from the best matches within a few cells, each round
+compares every vector with the cells that hold most neighbours of its neighbours,
+and keeps what is better than before. A query walks the graph in the same way from
+a given node. Whole cells meet, not single vectors: comparing thousands by a matrix
+product costs less than moving one. The graph works on vectors rounded to a byte
+per component; results are scored on the original ones.
 
 How well this finds depends on the vectors and on how many there are. A sample
 of the queries is therefore also compared with every vector, and the graph is
-refined and searched more widely until enough of the sample's true neighbours
-are found.
+searched more widely until enough of the sample's true neighbours are found.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,25 +30,31 @@ from sparkcluster.sources.tables import read_table
 
 K = 20
 DEGREE = 32
-"""Neighbours a node keeps; as many more may name it as theirs."""
+"""Neighbours a node keeps."""
 
-CELL = 4096
-"""Vectors compared all with all for the first graph, about; cells of over twice as many are dealt into several."""
+CELL = 2048
+"""Vectors in a cell, about; cells of over twice as many are dealt into several."""
 
-PIVOTS = 1024
+VISITORS = 4096
+"""Vectors that meet a cell at once, about."""
+
+WIDTH = 4
+"""Cells that a vector visits in a round, and a query in its first step."""
+
+PIVOTS = 2048
 """Most centres that cells are formed around."""
 
 SAMPLE = 16
 """Vectors sampled for each centre to place it."""
 
-LEAST_GAIN = 0.002
+LEAST_GAIN = 0.02
 """Rounds end once the summed similarity of the graph grows by less than this share."""
 
-OFFERS = 10
-"""Neighbours that one meeting proposes to each node in it."""
+EXPANDED = 8
+"""Best neighbours of a vector whose own neighbours say where it goes next; a query asks those of four times as many."""
 
-BEAM = 128
-"""Best nodes a query keeps while it searches, at first."""
+BEAM = 32
+"""Best nodes a query keeps while it searches, at first. It visits half as many cells."""
 
 RECALL = 0.9
 """Share of the true neighbours to find."""
@@ -58,7 +65,8 @@ TRIED = 512
 COMPARED = 4096
 """Queries compared with every vector at once."""
 
-LINKS = "a long, b long, sim float"
+STATE = "query long, code binary, nodes array<long>, sims array<float>, homes array<int>, seen array<int>"
+"""A node or query, the best nodes it knows, best first, their similarities and cells, and the cells it has visited."""
 
 
 def codes_of(column: pa.Array) -> np.ndarray:
@@ -91,54 +99,6 @@ def coded(vectors: DataFrame) -> DataFrame:
     return vectors.select("node", "v").mapInArrow(rounded, "node long, code binary")
 
 
-def once(links: DataFrame) -> DataFrame:
-    """Each link once, though its similarity may have been rounded in several ways."""
-    return links.groupBy("a", "b").agg(F.max("sim").alias("sim"))
-
-
-def best_links(links: DataFrame, end: str = "a", most: int = DEGREE) -> DataFrame:
-    """The ``most`` links with the highest similarity at each node ``end``."""
-    order = Window.partitionBy(end).orderBy(F.desc("sim"), "a", "b")
-    return links.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).drop("place")
-
-
-def both_ways(links: DataFrame) -> DataFrame:
-    """(a, b): each node's neighbours, and the ``DEGREE`` most similar nodes that have it as theirs."""
-    named = best_links(links, "b").select(F.col("b").alias("a"), F.col("a").alias("b"))
-    return links.select("a", "b").union(named).distinct()
-
-
-def meetings(groups: DataFrame, offers: int) -> DataFrame:
-    """Compare all members of each group, and link each to its best ``offers`` others.
-
-    The similarity of a link is the product of b with the direction of a.
-
-    ``groups`` has one column of arrays of (node, code, least); a link must be
-    more similar than the ``least`` of the node it is for.
-    """
-
-    def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for group in batch.column(0):
-                members = group.values
-                nodes, least = members.field("node").to_numpy(), members.field("least").to_numpy(zero_copy_only=False)
-                codes = codes_of(members.field("code"))
-                some = min(offers, len(nodes))
-                for at in range(0, len(nodes), 1024):
-                    own = slice(at, at + 1024)
-                    sims = directions(codes[own]) @ codes.T
-                    sims[nodes[own, None] == nodes] = -np.inf
-                    best = np.argpartition(-sims, some - 1, axis=1)[:, :some]
-                    sim = np.take_along_axis(sims, best, axis=1)
-                    row, place = np.nonzero(sim > least[own, None])
-                    found.append((nodes[own][row], nodes[best[row, place]], sim[row, place]))
-            columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0)] * 3
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.float32()), strict=True)], ["a", "b", "sim"])
-
-    return groups.mapInArrow(met, LINKS)
-
-
 def centres(sample: np.ndarray, n: int, steps: int = 10) -> np.ndarray:
     """``n`` points in the middle of groups of the sampled vectors."""
     around = sample[:n].copy()
@@ -149,8 +109,20 @@ def centres(sample: np.ndarray, n: int, steps: int = 10) -> np.ndarray:
     return around
 
 
-def first_links(points: DataFrame) -> DataFrame:
-    """A first graph: the best links within cells around sampled vectors, and within random ones."""
+class Surroundings(NamedTuple):
+    """What a search needs of a graph."""
+
+    members: DataFrame
+    """(cell, nodes, codes): the vectors of each cell."""
+    graph: DataFrame
+    """(query, homes): the cells of each node's neighbours."""
+
+
+def in_cells(points: DataFrame) -> DataFrame:
+    """(query, code, cells): ``points`` (node, code) dealt into cells around sampled vectors.
+
+    ``cells`` are those a node visits first: its own, that of the next centre, and any other.
+    """
     n = points.count()
     pivots = min(PIVOTS, -(-n // CELL))
     sample = points.orderBy(F.xxhash64("node"), "node").limit(SAMPLE * pivots).collect()
@@ -162,87 +134,159 @@ def first_links(points: DataFrame) -> DataFrame:
             for at in range(0, batch.num_rows, 4096):
                 part = batch.slice(at, 4096)
                 near = np.argsort(offset - directions(codes_of(part.column(1))) @ around.T, axis=1)[:, :2]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(near.tolist(), pa.list_(pa.int32()))], ["node", "code", "cells"])
+                columns = [*part.columns, *(pa.array(near[:, i].astype(np.int32)) for i in (0, -1))]
+                yield pa.RecordBatch.from_arrays(columns, ["node", "code", "own", "next"])
 
-    in_cells = stored(points.mapInArrow(placed, "node long, code binary, cells array<int>").select("node", "code", F.explode("cells").alias("cell")), "cells")
+    near = stored(points.mapInArrow(placed, "node long, code binary, own int, next int"), "cells")
     # one count for each pivot at most
-    parts = {r.cell: -(-r["count"] // (2 * CELL)) for r in in_cells.groupBy("cell").count().collect()}
-    split = F.create_map(*(F.lit(x) for pair in parts.items() for x in pair))[F.col("cell")]
-    member = F.struct("node", "code", F.lit(float("-inf")).cast("float").alias("least"))
-    dealt = in_cells.select("cell", F.pmod(F.xxhash64("node"), split).alias("part"), member.alias("m"))
-    anywhere = points.select(F.lit(-1).alias("cell"), F.pmod(F.xxhash64("node", F.lit(1)), F.lit(-(-n // CELL))).alias("part"), member.alias("m"))
-    return meetings(dealt.union(anywhere).groupBy("cell", "part").agg(F.collect_list("m").alias("ms")).select("ms"), DEGREE)
+    sizes = {r.own: r["count"] for r in near.groupBy("own").count().collect()}
+    parts = np.array([-(-sizes.get(i, 0) // (2 * CELL)) for i in range(pivots)])
+    firsts, number = np.cumsum(parts) - parts, int(parts.sum())
+    # a centre without vectors stands for whichever cell comes next
+    dealt = F.array(*(F.struct(F.lit(int(min(f, number - 1))).alias("first"), F.lit(int(max(p, 1))).alias("parts")) for f, p in zip(firsts, parts)))
+
+    def cell(pivot: str) -> Column:
+        place = dealt[F.col(pivot)]
+        return (place["first"] + F.pmod(F.xxhash64("node"), place["parts"])).cast("int")
+
+    anywhere = F.pmod(F.xxhash64("node", F.lit(1)), F.lit(number)).cast("int")
+    return stored(near.select(F.col("node").alias("query"), "code", F.array_distinct(F.array(cell("own"), cell("next"), anywhere)).alias("cells")), "cells")
 
 
-def refined(points: DataFrame, links: DataFrame) -> DataFrame:
-    """The graph after the neighbours of each node, in both directions, were compared with one another."""
-    least = links.groupBy("a").agg(F.min("sim").alias("sim"), F.count("*").alias("n"))
-    least = least.select(F.col("a").alias("node"), F.when(F.col("n") >= DEGREE, F.col("sim")).otherwise(float("-inf")).cast("float").alias("least"))
-    known = points.join(least, "node")
-    around = both_ways(links)
-    groups = around.join(known, around["b"] == known["node"]).groupBy("a").agg(F.collect_list(F.struct("node", "code", "least")).alias("ms"))
-    return stored(best_links(once(links.union(meetings(groups.select("ms"), OFFERS)))), "neighbour_graph")
+def members(placed: DataFrame) -> DataFrame:
+    """(cell, nodes, codes): a row for each cell of ``placed`` (node, code, cell)."""
+    each = placed.groupBy("cell").agg(F.collect_list(F.struct("node", "code")).alias("m"))
+    return stored(each.select("cell", F.col("m.node").alias("nodes"), F.col("m.code").alias("codes")), "cells")
+
+
+def visited(cells: DataFrame, state: DataFrame, most: int) -> DataFrame:
+    """``state`` after each row visited its ``cells``: compared with all vectors there, it keeps the ``most`` best it knows.
+
+    The similarity of a node is its product with the direction of the query.
+    """
+    full = F.size("nodes") >= most
+    least = F.when(full, F.element_at("sims", -1)).otherwise(float("-inf")).cast("float").alias("least")
+    visits = state.select("query", "code", least, F.explode("cells").alias("cell"))
+    crowds = visits.groupBy("cell").agg(F.ceil(F.count("*") / VISITORS).alias("parts"))
+    dealt = visits.join(F.broadcast(crowds), "cell").withColumn("part", F.pmod(F.xxhash64("query"), F.col("parts")))
+    groups = dealt.groupBy("cell", "part").agg(F.collect_list(F.struct("query", "code", "least")).alias("visitors"))
+
+    def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+            cell, visitors = row.column(0)[0].as_py(), row.column(1).flatten()
+            nodes, codes = row.column(2).flatten().to_numpy(), codes_of(row.column(3).flatten())
+            names, limits, asked = (visitors.field(c) for c in ("query", "least", "code"))
+            some = min(most, len(nodes))
+            for at in range(0, len(visitors), 1024):
+                sims = directions(codes_of(asked.slice(at, 1024))) @ codes.T
+                better = sims > limits.slice(at, 1024).to_numpy()[:, None]
+                if better.sum(axis=1).max() > 2 * some:
+                    last = np.partition(sims, len(nodes) - some, axis=1)[:, len(nodes) - some]
+                    better &= sims >= last[:, None]
+                ends = pa.array(np.cumsum([0, *better.sum(axis=1)]), pa.int32())
+                found = [np.broadcast_to(nodes, sims.shape)[better], sims[better].astype(np.float32)]
+                lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in found]
+                homes = pa.array(np.full(len(sims), cell, np.int32))
+                yield pa.RecordBatch.from_arrays([names.slice(at, 1024), *lists, homes], ["query", "nodes", "sims", "home"])
+
+    # few rows with much work each: small tables would else leave them to one task
+    met_in = groups.join(cells, "cell").select("cell", "visitors", "nodes", "codes").repartition(4 * cells.sparkSession.sparkContext.defaultParallelism)
+    found = met_in.mapInArrow(met, "query long, nodes array<long>, sims array<float>, home int")
+    found = found.where(F.size("nodes") > 0).groupBy("query").agg(F.collect_list(F.struct("nodes", "sims", "home")).alias("found"))
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = []
+            for nodes, sims, homes, new in zip(*(batch.column(c) for c in ("nodes", "sims", "homes", "found")), strict=True):
+                parts = [[x.values.to_numpy()] for x in (nodes, sims, homes)]
+                if new.is_valid:
+                    each = new.values
+                    lists = each.field("nodes")
+                    parts[0].append(lists.flatten().to_numpy())
+                    parts[1].append(each.field("sims").flatten().to_numpy())
+                    parts[2].append(np.repeat(each.field("home").to_numpy(), np.diff(lists.offsets.to_numpy())))
+                columns = [np.concatenate(p) for p in parts]
+                order = np.lexsort((columns[0], -columns[1]))[:most]
+                kept.append([c[order] for c in columns])
+            ends = pa.array(np.cumsum([0, *(len(k[0]) for k in kept)]), pa.int32())
+            empty = [np.zeros(0, t) for t in (np.int64, np.float32, np.int32)]
+            lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate([none, *x]))) for none, x in zip(empty, zip(*kept) if kept else [()] * 3)]
+            yield pa.RecordBatch.from_arrays([batch.column("query"), batch.column("code"), *lists, batch.column("seen")], ["query", "code", "nodes", "sims", "homes", "seen"])
+
+    seen = F.concat("seen", "cells").alias("seen")
+    known = state.select("query", "code", "nodes", "sims", "homes", seen).join(found, "query", "left")
+    return stored(known.mapInArrow(merged, STATE), "neighbour_graph")
+
+
+def unvisited(graph: DataFrame, state: DataFrame, width: int, expanded: int) -> DataFrame:
+    """``state`` with the ``cells`` to visit next: up to ``width`` that hold most neighbours of its best nodes."""
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = []
+            for named, seen in zip(batch.column("named"), batch.column("seen"), strict=True):
+                names, votes = np.unique(named.values.flatten().to_numpy() if named.is_valid else np.zeros(0, np.int32), return_counts=True)
+                new = ~np.isin(names, seen.values.to_numpy())
+                cells.append(names[new][np.argsort(-votes[new], kind="stable")[:width]].tolist())
+            own = batch.schema.get_field_index("named")
+            yield batch.set_column(own, "cells", pa.array(cells, pa.list_(pa.int32())))
+
+    best = state.select("query", F.explode(F.slice("nodes", 1, expanded)).alias("node"))
+    around = graph.select(F.col("query").alias("node"), "homes")
+    named = best.join(around, "node").groupBy("query").agg(F.collect_list("homes").alias("named"))
+    return stored(state.join(named, "query", "left").mapInArrow(chosen, STATE + ", cells array<int>"), "next_cells")
+
+
+def unknown(queries: DataFrame) -> DataFrame:
+    """The state of ``queries`` (query, code, cells) that know no node yet."""
+    lists = {"nodes": "array<long>", "sims": "array<float>", "homes": "array<int>", "seen": "array<int>"}
+    return queries.select("query", "code", *(F.array().cast(t).alias(c) for c, t in lists.items()), "cells")
+
+
+def similarity(graph: DataFrame) -> float:
+    """The summed similarity of all links."""
+    return graph.agg(F.sum(F.aggregate("sims", F.lit(0.0), lambda s, x: s + x))).first()[0]
 
 
 def neighbour_graph(points: DataFrame) -> DataFrame:
-    """(a, b, sim): up to ``DEGREE`` of the most similar nodes b for each node a of ``points`` (node, code)."""
-    links = stored(best_links(once(first_links(points))), "neighbour_graph")
-    total = links.agg(F.sum("sim"), F.count("*")).first()
+    """Up to ``DEGREE`` of the most similar nodes for each of ``points`` (node, code), itself among them.
+
+    Columns are those of ``STATE`` without the code. The first cell that a node has seen is its own.
+    """
+    placed = in_cells(points)
+    cells = members(placed.select(F.col("query").alias("node"), "code", F.col("cells")[0].alias("cell")))
+    graph = visited(cells, unknown(placed), DEGREE)
+    total = similarity(graph)
     while True:
-        links = refined(points, links)
-        before, total = total, links.agg(F.sum("sim"), F.count("*")).first()
-        if total[1] == before[1] and total[0] - before[0] <= LEAST_GAIN * abs(before[0]):
-            return links
+        graph = visited(cells, unvisited(graph, graph, WIDTH, EXPANDED), DEGREE)
+        before, total = total, similarity(graph)
+        if total - before <= LEAST_GAIN * abs(before):
+            return graph.drop("code")
 
 
-def surroundings(points: DataFrame, links: DataFrame) -> DataFrame:
-    """(a, around): the neighbours of each node in both directions, with their codes."""
-    around = both_ways(links)
-    out = around.join(points, around["b"] == points["node"]).groupBy("a").agg(F.collect_list(F.struct("node", "code")).alias("around"))
-    return stored(out, "neighbours_with_codes")
+def surroundings(points: DataFrame, graph: DataFrame) -> Surroundings:
+    """The cells of ``points`` with their codes, and those that each node's neighbours are in."""
+    own = graph.select(F.col("query").alias("node"), F.col("seen")[0].alias("cell"))
+    return Surroundings(members(points.join(own, "node")), graph.select("query", "homes"))
 
 
-def walk(out: DataFrame, queries: DataFrame, beam: int = BEAM) -> DataFrame:
+def walk(out: Surroundings, queries: DataFrame, beam: int = BEAM) -> DataFrame:
     """(query, node): the ``beam`` best nodes that a greedy search from each query's entry finds.
 
-    ``out`` has the ``surroundings`` of each node; ``queries`` has (query, code,
-    node), the last being where it starts.
+    ``queries`` has (query, code, node), the last being where it starts. Each
+    step visits twice as many cells as the one before, half of ``beam`` in all.
     """
-    expanded = 3 * beam // 8
-
-    def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                part = batch.slice(at, 1024)
-                around = part.column(3)
-                sizes = np.diff(around.offsets.to_numpy())
-                members = around.flatten()
-                asked = np.repeat(directions(codes_of(part.column(1))), sizes, axis=0)
-                sims = (codes_of(members.field("code")) * asked).sum(axis=1, dtype=np.float32)
-                better = np.flatnonzero(sims > np.repeat(part.column(2).to_numpy(), sizes))
-                query = np.repeat(part.column(0).to_numpy(), sizes)[better]
-                columns = [pa.array(query), members.field("node").take(pa.array(better)), pa.array(sims[better])]
-                yield pa.RecordBatch.from_arrays(columns, ["query", "node", "sim"])
-
-    asked = queries.select("query", "code")
-    start = F.struct(F.lit(float("inf")).cast("float").alias("sim"), F.col("node"), F.lit(False).alias("done"))
-    state = queries.select("query", F.array(start).alias("beam"))
-    while True:
-        fresh = F.slice(F.filter("beam", lambda x: ~x["done"]), 1, expanded)
-        # a full beam takes in only what is better than its last
-        worst = F.when(F.size("beam") >= beam, F.element_at("beam", -1)["sim"]).otherwise(float("-inf")).cast("float").alias("least")
-        ahead = stored(state.select("query", worst, F.explode(fresh).alias("x")).select("query", "least", "x.node"), "search_frontier")
-        if ahead.isEmpty():
-            return state.select("query", F.explode("beam").alias("x")).select("query", "x.node")
-        near = ahead.join(asked, "query").join(out, F.col("node") == F.col("a")).select("query", "code", "least", "around")
-        found = near.mapInArrow(met, "query long, node long, sim float").withColumn("done", F.lit(False))
-        kept = state.select("query", F.explode("beam").alias("x")).select("query", "x.node", "x.sim", "x.done")
-        kept = kept.unionByName(ahead.select("query", "node", F.lit(None).cast("float").alias("sim"), F.lit(True).alias("done")))
-        each = kept.unionByName(found).groupBy("query", "node").agg(F.max("sim").alias("sim"), F.max("done").alias("done"))
-        order = Window.partitionBy("query").orderBy(F.desc("sim"), "node")
-        each = each.withColumn("place", F.row_number().over(order)).where(F.col("place") <= beam)
-        best = F.array_sort(F.collect_list(F.struct("place", "sim", "node", "done")))
-        state = stored(each.groupBy("query").agg(F.transform(best, lambda x: F.struct(x["sim"], x["node"], x["done"])).alias("beam")), "search_state")
+    entries = queries.join(out.graph.withColumnRenamed("query", "node"), "node")
+    first = entries.select("query", "code", F.slice(F.array_distinct("homes"), 1, WIDTH).alias("cells"))
+    state = visited(out.members, unknown(first), beam)
+    left, width = beam // 2 - WIDTH, 2 * WIDTH
+    while left > 0:
+        ahead = unvisited(out.graph, state, min(width, left), 4 * EXPANDED)
+        if ahead.where(F.size("cells") > 0).isEmpty():
+            break
+        state = visited(out.members, ahead, beam)
+        left, width = left - width, 2 * width
+    return state.select("query", F.explode("nodes").alias("node"))
 
 
 def compared(nodes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -292,20 +336,18 @@ def recall(found: DataFrame, true: DataFrame) -> float:
 def candidates(nodes: DataFrame, points: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """(query, node): nodes that hold at least ``RECALL`` of the ``k`` nearest others, as measured on a sample.
 
-    Until they do, the graph is refined once more and searched with twice the
-    beam; once a search would read as much as trying all nodes, all are tried.
+    Until they do, the graph is searched with twice the beam; once that would
+    visit as many cells as there are, all nodes are tried.
     """
     tried = stored(queries.orderBy(F.xxhash64("query"), "query").limit(TRIED), "tried_queries")
     true = compared(nodes, tried.select("query"), k)
-    links, beam, n = neighbour_graph(points), BEAM, points.count()
-    while True:
-        out = surroundings(points, links)
-        if recall(walk(out, tried, beam), true) >= RECALL:
-            return walk(out, queries, beam)
-        if 2 * DEGREE * beam >= n:
+    out, beam, n = surroundings(points, neighbour_graph(points)), BEAM, points.count()
+    while recall(walk(out, tried, beam), true) < RECALL:
+        if beam // 2 * CELL >= n:
             # a vector is its own match too, which counts where its ids are several
             return compared(nodes, queries.select("query"), k).union(queries.select("query", "node"))
-        links, beam = refined(points, links), 2 * beam
+        beam *= 2
+    return walk(out, queries, beam)
 
 
 def nearest(vectors: DataFrame, asked: Column, k: int = K) -> DataFrame:

@@ -54,3 +54,20 @@ def test_one_very_large_vector_hides_no_others(spark, monkeypatch):
     # the search alone, without trying all nodes where it fails
     found = neighbours.walk(neighbours.surroundings(points, neighbours.neighbour_graph(points)), starts, 32)
     assert neighbours.recall(found, neighbours.compared(nodes, starts.select("query"), 10)) >= 0.9
+
+
+def test_a_step_visits_few_new_cells(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL", 50)
+    rng = np.random.default_rng(6)
+    middle = rng.normal(size=(30, 16))
+    vectors = [(i, (middle[i % 30] + 0.3 * rng.normal(size=16)).tolist()) for i in range(1500)]
+    nodes = spark.createDataFrame(vectors, "node long, v array<double>").cache()
+    points = neighbours.coded(nodes).cache()
+    graph = neighbours.neighbour_graph(points)
+    ahead = neighbours.unvisited(graph, graph.join(points, graph["query"] == points["node"]).select("query", "code", "nodes", "sims", "homes", "seen"), 3, 8).collect()
+    assert len(ahead) == 1500
+    assert all(len(r.cells) <= 3 and not set(r.cells) & set(r.seen) for r in ahead)
+    # 16 of the 30 cells at most
+    starts = points.where("node % 10 = 0").select(F.col("node").alias("query"), "code", "node")
+    found = neighbours.walk(neighbours.surroundings(points, graph), starts, 32)
+    assert neighbours.recall(found, neighbours.compared(nodes, starts.select("query"), 10)) >= 0.9
