@@ -3,7 +3,9 @@
 All phrases of up to five words are counted exactly, one length after the other.
 A phrase can't be frequent unless both phrases one word shorter are, so a bitmap
 of the frequent phrases of one length spares most of the next length's counting;
-false hits cost time, never a wrong count.
+false hits cost time, never a wrong count. Most pairs of frequent words are rare
+all the same, so pairs are first counted by a short hash, and by their text only
+where that hash is frequent.
 
 Each task counts in a trie of words with hash tables as leaves. A leaf that grows
 too large bursts into one for each next word. When the trie is full, its largest
@@ -106,12 +108,18 @@ class Words:
     def phrases(self, length: int, lang: np.uint64, known: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         """The distinct phrases that may be frequent, as rows of word numbers, and how often each occurs.
 
-        A phrase may come in several rows, whose numbers add up.
+        ``known`` is the bitmap of the phrases one word shorter, but for pairs
+        that of the pairs themselves. A phrase may come in several rows, whose
+        numbers add up.
         """
         if known is None:
             return np.arange(len(self.names))[:, None], np.bincount(self.which, minlength=len(self.names))
-        at = np.flatnonzero(self.frequent(length, lang, known))
-        at = at[np.argsort(self.marks(length, lang)[at])]
+        marks = self.marks(length, lang)
+        if length == 2:
+            at = np.flatnonzero(is_marked(known, marks) & (self.piece[:-1] == self.piece[1:]))
+        else:
+            at = np.flatnonzero(self.frequent(length, lang, known))
+        at = at[np.argsort(marks[at])]
         rows = self.which[at[:, None] + np.arange(length)]
         new = np.flatnonzero(np.append(True, (rows[1:] != rows[:-1]).any(axis=1))[: len(rows)])
         return rows[new], np.diff(np.append(new, len(rows)))
@@ -284,9 +292,14 @@ def count_phrases(texts: DataFrame, length: int, known: Broadcast | None, heavy:
     return stored(frequent.mapInArrow(with_marks, "lang string, phrase string, n long, mark long"), "phrases")
 
 
+def bitmap_bits(phrases: int, most: int = MOST_BITS) -> int:
+    """The bits of a mark that a bitmap of so many phrases tells apart."""
+    return min(max((BITS_A_PHRASE * phrases).bit_length(), LEAST_BITS), most)
+
+
 def bitmap(phrases: DataFrame) -> np.ndarray:
     """One bit for the mark of each phrase. Its size is bounded, however many there are."""
-    size = min(max((BITS_A_PHRASE * phrases.count()).bit_length(), LEAST_BITS), MOST_BITS)
+    size = bitmap_bits(phrases.count())
     place = F.shiftrightunsigned("mark", 64 - size) + 1
     rows = phrases.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     known = np.zeros(1 << size >> 3, np.uint8)
@@ -296,6 +309,27 @@ def bitmap(phrases: DataFrame) -> np.ndarray:
     return known
 
 
+def likely_pairs(texts: DataFrame, known: Broadcast, total: int, least: int) -> np.ndarray:
+    """A bitmap of all pairs with at least ``least`` occurrences, and few others.
+
+    ``known`` is the bitmap of the frequent words, ``total`` the number of all
+    words. Pairs are counted by the first bits of their marks: those that share
+    them count together, so no frequent pair is missed.
+    """
+    # there are at most as many pairs as words, so a bitmap of some of them never tells more bits apart
+    rest = np.uint64(64 - bitmap_bits(total, most=64))
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, words in by_language(batches):
+            salt = np.uint64(xxhash.xxh64_intdigest(f"\n{lang}"))
+            marks, counts = np.unique(words.marks(2, salt)[words.frequent(2, salt, known.value)] >> rest, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array((marks << rest).view(np.int64)), pa.array(counts)], ["mark", "n"])
+
+    # most marks come once in a task, so they are only added up after the shuffle
+    merged = texts.mapInArrow(counted, "mark long, n long").repartition("mark").groupBy("mark").agg(F.sum("n").alias("n"))
+    return bitmap(stored(merged.where(F.col("n") >= least).select("mark"), "phrases"))
+
+
 def frequent_stretches(texts: DataFrame, known: Broadcast) -> DataFrame:
     """(lang, text): what is left of the texts for phrases of three words and more.
 
@@ -339,6 +373,8 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, h
             heavy = np.array([r.mark for r in own.where(F.col("n") * HEAVY_SHARE > total).select("mark").collect()], np.int64).view(np.uint64)
         if length < longest:
             known = spark.sparkContext.broadcast(bitmap(own))
+        if length == 1 < longest:
+            known = spark.sparkContext.broadcast(likely_pairs(texts, known, total, least))
     every = found[0]
     for more in found[1:]:
         every = every.unionByName(more)

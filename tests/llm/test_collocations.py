@@ -3,10 +3,12 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 
 from sparkcluster.llm import collocations as module
-from sparkcluster.llm.collocations import PhraseTrie, collocations, document_collocations
+from sparkcluster.llm.collocations import PhraseTrie, Words, bitmap, collocations, count_phrases, document_collocations, likely_pairs
 
 
 def slow_collocations(docs, least, longest=5, best=2000):
@@ -86,6 +88,24 @@ def test_many_small_tables_leave_in_one_run(monkeypatch):
     assert trie.size == 2000
 
 
+def test_rare_pairs_of_frequent_words_are_not_counted_by_text(spark):
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(100)]
+    texts = [" ".join(rng.choice(words) for _ in range(100)) + ". stand together. stand apart" for _ in range(300)]
+    texts += ["stand together"] * 50
+    frame = spark.createDataFrame([("en", t) for t in texts], "lang string, text string").repartition(5)
+    none = np.zeros(0, np.uint64)
+    known = spark.sparkContext.broadcast(bitmap(count_phrases(frame, 1, None, none, 301, 1000).where("phrase <> ''")))
+    likely = likely_pairs(frame, known, 300 * 104 + 100, 301)
+    own = Words(pa.array(texts, pa.string()))
+    rows, counts = own.phrases(2, np.uint64(xxhash.xxh64_intdigest("\nen")), likely)
+    found = Counter()
+    for row, n in zip(rows.tolist(), counts.tolist(), strict=True):
+        found[" ".join(own.names[i] for i in row)] += n
+    assert found["stand together"] == 350
+    assert len(found) < 20
+
+
 def test_score_past_64_bits(spark, monkeypatch):
     rows = [("en", "", 0, 10**15), ("en", "a", 1, 3 * 10**14), ("en", "b", 1, 7 * 10**13), ("en", "a b", 2, 6 * 10**13)]
     monkeypatch.setattr(module, "phrase_counts", lambda *_: spark.createDataFrame(rows, "lang string, phrase string, words int, n long"))
