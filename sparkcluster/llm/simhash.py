op3_simhash_near_duplicates: compare only fingerprints whose quarters can be close

Symptom: comparing fingerprints takes a share of the CPU time that grows with the square of their number.
Evidence: at 0.5 GB the comparison took 23 task seconds of about 100, nearly all in pairs of tiles whose halves have similar bit counts but whose fingerprints can't be close.
Fix: within tiles of over a million comparisons, compare only fingerprints whose quarters' bit counts differ by no more than the radius in all. The links found stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 506 -> 427 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 94 -> 94 MB; at 6 GB of input CPU 9111 -> 2977 s, shuffle 1.80 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 6.27 -> 6.27 GB, longest task 313 -> 67 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 0.6 GB of input CPU 395 -> 340 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 81 -> 81 MB.

@@ -5,7 +5,8 @@ word shingles. Two fingerprints are linked when they differ in few bits, and
 linked documents form groups. The comparison is exact: distinct fingerprints
 are laid out in tiles by the bit counts of their two halves, and a pair of
 tiles is compared only where those counts differ by no more than the radius,
-since each differing bit changes a count by one at most.
+since each differing bit changes a count by one at most. Within large tiles the
+bit counts of quarters tell in the same way what can be close.
 """
 
 from __future__ import annotations
@@ -66,21 +67,39 @@ def document_fingerprints(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFr
     return rows.mapInArrow(hashed, "doc_id long, fp long")
 
 
+def comparable(a: np.ndarray, b: np.ndarray, radius: int, same: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places in ``a`` and in ``b`` whose fingerprints may be within ``radius``, by the bit counts of their quarters.
+
+    Every such pair comes, in one order only where both are the ``same`` tile.
+    """
+    if len(a) * len(b) <= COMPARISONS_AT_ONCE:
+        yield np.arange(len(a)), np.arange(len(b))
+        return
+    quarters = np.bitwise_count(np.concatenate([a, b]).view(np.uint16)).reshape(-1, 4)
+    counts, kind = np.unique(quarters @ np.array([17**3, 17**2, 17, 1]), return_inverse=True)
+    counts = np.stack(np.unravel_index(counts, (17,) * 4), axis=1)
+    for k, own in enumerate(counts):
+        near = np.abs(counts - own).sum(axis=1) <= radius
+        if same:
+            near[:k] = False
+        yield np.flatnonzero(kind[: len(a)] == k), np.flatnonzero(near[kind[len(a) :]])
+
+
 def links_within(a: np.ndarray, b: np.ndarray | None, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """A spanning forest of the links between two tiles, or inside one (``b`` None).
 
-    Every comparison is made; of a group of mutually close fingerprints only
-    the links to its smallest member are returned, which keep it connected.
+    Every pair that can be close is compared; of a group of mutually close
+    fingerprints only the links to its smallest member are returned, which keep
+    it connected.
     """
     nodes = a if b is None else np.concatenate([a, b])
     label, first = np.arange(len(nodes)), 0 if b is None else len(a)
-    other = nodes[first:]
-    step = max(1, COMPARISONS_AT_ONCE // max(1, len(other)))
-    for at in range(0, len(a), step):
-        skip = at if b is None else 0
-        near = np.bitwise_count(a[at : at + step, None] ^ other[None, skip:]) <= radius
-        i, j = np.nonzero(near)
-        merge_labels(label, i + at, j + skip + first)
+    for own, other in comparable(a, nodes[first:], radius, b is None):
+        step = max(1, COMPARISONS_AT_ONCE // max(1, len(other)))
+        for at in range(0, len(own), step):
+            some = own[at : at + step]
+            i, j = np.nonzero(np.bitwise_count(a[some, None] ^ nodes[first + other]) <= radius)
+            merge_labels(label, some[i], first + other[j])
     linked = np.flatnonzero(label != np.arange(len(nodes)))
     return nodes[linked], nodes[label[linked]]
 

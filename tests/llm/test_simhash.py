@@ -1,10 +1,11 @@
 import itertools
 import random
 
+import numpy as np
 import xxhash
 
 from sparkcluster.llm.components import connected_components
-from sparkcluster.llm.simhash import fingerprint, near_duplicates, one_per_group
+from sparkcluster.llm.simhash import comparable, fingerprint, links_within, near_duplicates, one_per_group
 
 SCHEMA = "doc_id long, text string, fp string, node long"
 
@@ -59,6 +60,26 @@ def test_groups_match_all_pairs(spark):
     assert len(set(want.values())) < len(want)
 
 
+def test_large_tiles_compare_only_what_can_be_close():
+    rng = np.random.default_rng(4)
+    a, b = rng.integers(0, 2**64, (2, 1500), np.uint64)
+    few_bits = (np.uint64(1) << rng.integers(0, 64, (3, 300), np.uint64)).sum(axis=0, dtype=np.uint64)
+    b[:300] = a[:300] ^ few_bits
+    a[600:900] = a[:300] ^ few_bits[::-1]
+    for one, other in ((a, b), (a, None)):
+        nodes = one if other is None else np.concatenate([one, other])
+        second = one if other is None else other
+        close = np.bitwise_count(one[:, None] ^ second) <= 3
+        links = [(i, j + len(nodes) - len(second)) for i, j in np.argwhere(close).tolist()]
+        roots = slow_components(range(len(nodes)), links)
+        want = {int(nodes[i]): int(nodes[r]) for i, r in roots.items() if i != r}
+        got = links_within(one, other, 3)
+        assert dict(zip(*(x.tolist() for x in got), strict=True)) == want
+        assert len(want) >= 300
+        compared = sum(len(i) * len(j) for i, j in comparable(one, second, 3, other is None))
+        assert compared < close.size / 5
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = [(4, "a b c d", "x", 1), (2, "A B C D", "x", 1), (2, "A B C D", "x", 1), (9, "entirely other words here", None, None), (None, "a b c d", None, None)]
     docs = spark.createDataFrame(rows, SCHEMA)
