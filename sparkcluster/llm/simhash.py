op3_simhash_near_duplicates: hash shingles without a Python call frame for each

Symptom: fingerprinting texts takes most of the CPU time of finding near copies, far more than reading them.
Evidence: at 0.5 GB it took 66 task seconds of about 100; in one process, 4,000 texts took 1.39 CPU seconds, mostly for a generator step and an integer object for each shingle.
Fix: map the hash over the shingles and take its bytes as they are. Fingerprints stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 506 -> 427 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 94 -> 94 MB; at 6 GB of input CPU 9111 -> 2977 s, shuffle 1.80 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 6.27 -> 6.27 GB, longest task 313 -> 67 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 0.6 GB of input CPU 395 -> 340 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 81 -> 81 MB.

@@ -12,6 +12,7 @@ bit counts of quarters tell in the same way what can be close.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -43,13 +44,11 @@ def fingerprint(text: bytes, width: int = SHINGLE_WORDS) -> int:
         shingles = [b" ".join(words)]
     else:
         shingles = map(b" ".join, zip(*(words[i:] for i in range(width)), strict=False))
-    digest = xxhash.xxh64_intdigest
-    hashes = np.fromiter((digest(s, HASH_SEED) for s in shingles), np.uint64)
+    hashes = np.frombuffer(b"".join(map(xxhash.xxh64_digest, shingles, repeat(HASH_SEED))), np.uint8).reshape(-1, 8)
     ones = np.zeros(64, np.int64)
     for at in range(0, len(hashes), HASHES_AT_ONCE):
-        part = hashes[at : at + HASHES_AT_ONCE].astype("<u8").view(np.uint8).reshape(-1, 8)
-        ones += np.unpackbits(part, axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
-    return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
+        ones += np.unpackbits(hashes[at : at + HASHES_AT_ONCE], axis=1).sum(axis=0, dtype=np.int64)
+    return int.from_bytes(np.packbits(2 * ones > len(hashes)).tobytes())
 
 
 def document_fingerprints(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
